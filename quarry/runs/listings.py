@@ -180,3 +180,25 @@ def analytic_advertisement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_and_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.price_and_popularity(_mart_plan(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+STG_RUBRICS_SQL = """
+SELECT DISTINCT id AS rubric_id, name, slug, path AS url FROM rubric_catalog WHERE parent_id IN (19, 3527)
+"""
+
+STG_CITIES_SQL = """
+SELECT id AS city_id, name, slug, coordinates FROM city_catalog
+"""
+
+STG_DISTRICTS_SQL = """
+SELECT id AS district_id, name, slug, city.id AS city_id, post_codes, coordinates FROM district_catalog
+"""
+
+LAND_LISTING_PAGES_SQL = """
+SELECT load, rubric_id, page, fetched_at, body FROM (
+  SELECT *, row_number() OVER (PARTITION BY load, rubric_id, page ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM listing_pages WHERE status = 200
+) WHERE rn = 1
+"""

@@ -68,3 +68,35 @@ def signup_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/table").select(
         "partition", "offset", "user_id", "user_name", "user_address", "platform", "signup_at"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+SIGNUP_STREAM_WITH_METADATA_SQL = """
+SELECT decode(value) AS payload,
+       CASE WHEN value IS NULL THEN NULL ELSE coalesce(json_valid(decode(value)), false) END AS is_json,
+       {'topic': topic, 'partition': partition, 'offset': "offset", 'timestamp': CAST(floor(epoch_us(timestamp) / 1000) AS BIGINT),
+        'timestamp_type': timestampType, 'key': key} AS meta_data
+FROM signup_messages
+"""
+
+SIGNUP_STREAM_TYPED_SQL = """
+WITH m AS (
+  SELECT partition, "offset", decode(value) AS p FROM signup_messages
+  WHERE value IS NOT NULL AND json_valid(decode(value))
+)
+SELECT partition, "offset",
+       CASE json_type(p, '$.user_id') WHEN 'BIGINT' THEN CAST(json_extract(p, '$.user_id') AS BIGINT)
+                                      WHEN 'UBIGINT' THEN TRY_CAST(json_extract(p, '$.user_id') AS BIGINT)
+                                      WHEN 'VARCHAR' THEN TRY_CAST(json_extract_string(p, '$.user_id') AS BIGINT)
+       END AS user_id,
+       json_extract_string(p, '$.user_name') AS user_name,
+       json_extract_string(p, '$.user_address') AS user_address,
+       json_extract_string(p, '$.platform') AS platform,
+       json_extract_string(p, '$.signup_at') AS signup_at
+FROM m WHERE json_type(p) = 'OBJECT'
+"""
+
+SIGNUP_STREAM_TO_TABLE_SQL = f"""
+SELECT DISTINCT ON (partition, "offset") * FROM ({SIGNUP_STREAM_TYPED_SQL})
+"""
