@@ -202,3 +202,41 @@ SELECT load, rubric_id, page, fetched_at, body FROM (
   FROM listing_pages WHERE status = 200
 ) WHERE rn = 1
 """
+
+
+# ---------------------------------------------------------------- refresh and staging
+
+def refresh_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the three refresh modes in order (master data, full crawl, increment); rows per table written."""
+    from quarry.plans import refresh
+
+    root = run_folder(spark, "listings")
+    args = (_pages(spark, data_dir), _catalog(spark, data_dir), _t(spark, data_dir, "city_catalog"),
+            _t(spark, data_dir, "district_catalog"))
+    out = None
+    for mode in refresh.MODES:
+        counts = refresh.refresh_listings(spark, root, mode, *args).withColumn("mode", F.lit(mode))
+        rows = counts.collect()  # one row per table written
+        one = spark.createDataFrame(rows, counts.schema)
+        out = one if out is None else out.unionByName(one)
+    return out.select("mode", "layer", "table", "rows")
+
+
+def stage_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the eight staging tables (full and incremental ads, users, images, image links)."""
+    valid = _valid_landed(spark, data_dir)
+    builders = {
+        "advertisement": lambda v: L.clean_advertisements(v).drop("attrs"),
+        "user": L.listing_users,
+        "image": L.listing_images,
+        "image_to_advertisement_mapping": L.listing_image_links,
+    }
+    out = None
+    for load in (L.FULL, L.INCREMENTAL):
+        for entity, build in builders.items():
+            name = f"stg_{entity}_{load}"
+            df = build(valid).where(F.col("load") == load).drop("load")
+            table = materialize_table(df, name, run_folder(spark, name))
+            one = table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+            out = one if out is None else out.unionByName(one)
+    return out
