@@ -343,3 +343,32 @@ def _attribute_value(entries: str, name: str):
 def attribute_names(decoded: DataFrame) -> DataFrame:
     """Distinct (rubric, attribute) pairs: the columns of each rubric's wide table."""
     return decoded.select("rubric_id", "attribute").distinct()
+
+
+# ---------------------------------------------------------------- crawling the web API
+
+def crawl_listing_pages(spark, url: str, rubric_ids, load: str = FULL, attempts: int = 3, pause: float = 0.5,
+                        max_partitions: int = 4, ordering: str | None = None) -> DataFrame:
+    """Crawl the paged listings API per rubric: every page of a full load, page one of an incremental one.
+
+    ``url`` has ``{key}`` (the rubric) and ``{page}`` placeholders; ``ordering``, when given, is appended as
+    a query parameter so the increment's page one can be asked for newest first.
+    """
+    from quarry.sources.rest import scan_rest_paged
+
+    if ordering:
+        url = url + ("&" if "?" in url else "?") + f"ordering={ordering}"
+    pages = scan_rest_paged(spark, url, [str(r) for r in rubric_ids], full=(load == FULL), attempts=attempts,
+                            pause=pause, max_partitions=max_partitions)
+    return pages.select(
+        F.lit(load).alias("load"), F.col("key").cast("bigint").alias("rubric_id"), "page", "fetched_at",
+        "status", "body",
+    )
+
+
+def land_crawl(crawled: DataFrame, path: str) -> None:
+    """Land raw replies per load and rubric; each crawled rubric's folder is replaced whole."""
+    (
+        crawled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load", "rubric_id").parquet(path)
+    )

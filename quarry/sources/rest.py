@@ -1,0 +1,202 @@
+"""Paged web APIs and JSON documents as Spark data sources (PySpark's Python Data Source API).
+
+``paged_api`` crawls ``url`` (a template with ``{key}`` and ``{page}``) for each key: pages 1, 2, ...
+until the reply's ``detail`` equals the end-of-pages text, or page 1 only in ``first`` mode. Every fetch is
+a row — failed ones too — so the landing step can keep the latest good reply of each page. A failed
+fetch is retried after a pause; when attempts run out the task fails (and Spark retries it), so a crawl
+never ends early looking complete.
+
+``json_documents`` fetches each URL once and yields its body.
+
+Keys are spread over at most ``max_partitions`` input partitions, which bounds how many requests run at
+once; within a partition requests are paced by ``pause`` seconds. URLs may be ``http(s)://`` or
+``file://`` (a landed copy of a site).
+
+The fetch happens when Spark reads, so land the rows (``write``) before using them more than once.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import time
+import urllib.error
+import urllib.request
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+PAGE_SCHEMA = "key string, page int, fetched_at timestamp, status int, body string"
+DOCUMENT_SCHEMA = "url string, fetched_at timestamp, status int, body string"
+
+
+def fetch(url: str, timeout: float = 30.0) -> tuple[int, str]:
+    """One GET: the status code and the body text; HTTP errors are replies too. Network errors raise."""
+    try:
+        with urllib.request.urlopen(url, timeout=timeout) as reply:
+            return getattr(reply, "status", None) or 200, reply.read().decode("utf-8", errors="replace")
+    except urllib.error.HTTPError as err:
+        return err.code, err.read().decode("utf-8", errors="replace")
+
+
+def end_of_pages(body: str, end_detail: str) -> bool:
+    try:
+        doc = json.loads(body)
+    except ValueError:
+        return False
+    return isinstance(doc, dict) and doc.get("detail") == end_detail
+
+
+def good_page(status: int, body: str) -> bool:
+    """A delivered page: status 200. Its body is landed as it came; parsing it is the validator's job."""
+    return status == 200
+
+
+class KeysPartition(InputPartition):
+    def __init__(self, keys: list[str]):
+        super().__init__(keys)
+        self.keys = keys
+
+
+def _spread(items: list[str], n: int) -> list[KeysPartition]:
+    n = max(1, min(n, len(items)))
+    return [KeysPartition(items[i::n]) for i in range(n)] if items else [KeysPartition([])]
+
+
+class _PagedReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.url = options["url"]
+        self.keys = [k for k in options.get("keys", "").split(",") if k]
+        self.first_only = options.get("mode", "full") == "first"
+        self.attempts = int(options.get("attempts", "3"))
+        self.pause = float(options.get("pause", "0.5"))
+        self.end_detail = options.get("end_detail", "Invalid page.")
+        self.max_partitions = int(options.get("max_partitions", "4"))
+
+    def partitions(self):
+        return _spread(self.keys, self.max_partitions)
+
+    def read(self, partition: KeysPartition) -> Iterator[tuple]:
+        for key in partition.keys:
+            page = 1
+            while True:
+                done = False
+                for attempt in range(self.attempts):
+                    if attempt or page > 1:
+                        time.sleep(self.pause)
+                    url = self.url.format(key=key, page=page)
+                    try:
+                        status, body = fetch(url)
+                    except (urllib.error.URLError, OSError) as err:
+                        if attempt + 1 == self.attempts:
+                            raise RuntimeError(f"{url}: {err}") from err
+                        continue
+                    if end_of_pages(body, self.end_detail):
+                        done = True
+                        break
+                    yield key, page, dt.datetime.now(dt.timezone.utc), status, body
+                    if good_page(status, body):
+                        break
+                else:
+                    raise RuntimeError(f"{self.url.format(key=key, page=page)}: no good reply after "
+                                       f"{self.attempts} attempts")
+                if done or self.first_only:
+                    break
+                page += 1
+
+
+class PagedApiSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "paged_api"
+
+    def schema(self) -> str:
+        return PAGE_SCHEMA
+
+    def reader(self, schema) -> DataSourceReader:
+        return _PagedReader(self.options)
+
+
+class _DocumentReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.urls = [u for u in options.get("urls", "").split("\n") if u]
+        self.attempts = int(options.get("attempts", "3"))
+        self.pause = float(options.get("pause", "0.5"))
+        self.max_partitions = int(options.get("max_partitions", "4"))
+
+    def partitions(self):
+        return _spread(self.urls, self.max_partitions)
+
+    def read(self, partition: KeysPartition) -> Iterator[tuple]:
+        for url in partition.keys:
+            for attempt in range(self.attempts):
+                if attempt:
+                    time.sleep(self.pause)
+                try:
+                    status, body = fetch(url)
+                except (urllib.error.URLError, OSError) as err:
+                    if attempt + 1 == self.attempts:
+                        raise RuntimeError(f"{url}: {err}") from err
+                    continue
+                if status == 200:
+                    yield url, dt.datetime.now(dt.timezone.utc), status, body
+                    break
+            else:
+                raise RuntimeError(f"{url}: no good reply after {self.attempts} attempts")
+
+
+class JsonDocumentsSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "json_documents"
+
+    def schema(self) -> str:
+        return DOCUMENT_SCHEMA
+
+    def reader(self, schema) -> DataSourceReader:
+        return _DocumentReader(self.options)
+
+
+def register(spark: SparkSession) -> None:
+    """Register both sources; their code travels with the task, so executors need not install this package."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(PagedApiSource)
+    spark.dataSource.register(JsonDocumentsSource)
+
+
+def scan_rest_paged(spark: SparkSession, url: str, keys: list[str], full: bool = True, attempts: int = 3,
+                    pause: float = 0.5, max_partitions: int = 4, end_detail: str = "Invalid page.") -> DataFrame:
+    """Every fetch of every page of every key: ``key, page, fetched_at, status, body``."""
+    register(spark)
+    return (
+        spark.read.format("paged_api").option("url", url).option("keys", ",".join(map(str, keys)))
+        .option("mode", "full" if full else "first").option("attempts", str(attempts))
+        .option("pause", str(pause)).option("max_partitions", str(max_partitions))
+        .option("end_detail", end_detail).load()
+    )
+
+
+def scan_rest_documents(spark: SparkSession, urls: list[str], attempts: int = 3, pause: float = 0.5,
+                        max_partitions: int = 4) -> DataFrame:
+    """One row per URL with its body: ``url, fetched_at, status, body``."""
+    register(spark)
+    return (
+        spark.read.format("json_documents").option("urls", "\n".join(urls)).option("attempts", str(attempts))
+        .option("pause", str(pause)).option("max_partitions", str(max_partitions)).load()
+    )
+
+
+def document_records(docs: DataFrame) -> DataFrame:
+    """Rows of JSON documents: the ``results`` array when present, a lone object as one row (variant)."""
+    from pyspark.sql import functions as F
+
+    parsed = docs.withColumn("__doc", F.try_parse_json("body"))
+    results = F.try_variant_get(F.col("__doc"), "$.results", "array<variant>")
+    single = F.when(F.try_variant_get(F.col("__doc"), "$", "map<string,variant>").isNotNull(), F.array(F.col("__doc")))
+    arr = F.coalesce(results, F.try_variant_get(F.col("__doc"), "$", "array<variant>"), single)
+    return parsed.select("url", F.explode(arr).alias("record"))
