@@ -96,3 +96,76 @@ RAW_AD_COLUMNS = [
     "is_favorite", "flatplan", "is_carcheck", "new_in_stock_label", "new_to_order_label", "price_from",
     "user", "coordinates", "cloudinary_video", "city_districts", "images", "all_images", "attrs",
 ]
+
+# One choice of a feature: a code and its label.
+CHOICE = Record("choice", (
+    Field("key", "string"),
+    Field("value", "string"),
+))
+
+# A feature (attribute) of a rubric.
+RUBRIC_FEATURE = Record("rubric_feature", (
+    Field("feature_name", "string"),
+    Field("feature_verbose_name", "string"),
+    Field("feature_type", "string"),
+    Field("feature_type_id", "long"),
+    Field("feature_choices", ListOf(CHOICE)),
+    Field("filter_feature", "boolean"),
+    Field("required", "boolean"),
+    Field("measure_unit", "string", optional=True),
+))
+
+# A listing category ("rubric"); is_service_rubric may be absent and then means false.
+RUBRIC = Record("rubric", (
+    Field("id", "long"),
+    Field("name", "string"),
+    Field("slug", "string"),
+    Field("path", "string"),
+    Field("has_children", "boolean"),
+    Field("rubric_features", ListOf(RUBRIC_FEATURE)),
+    Field("img", "string", optional=True),
+    Field("is_job_rubric", "boolean"),
+    Field("is_escort_rubric", "boolean"),
+    Field("auto_title", "boolean"),
+    Field("is_adult_rubric", "boolean"),
+    Field("is_animals_rubric", "boolean"),
+    Field("is_virtual_tour_rubric", "boolean"),
+    Field("is_realestate_rubric", "boolean"),
+    Field("is_iphone_rubric", "boolean"),
+    Field("exchange_possible", "boolean"),
+    Field("price_required", "boolean"),
+    Field("can_phone_hide", "boolean"),
+    Field("absolute_url", "string"),
+    Field("adv_count", "long"),
+    Field("parent_id", "long", optional=True),
+    Field("flatplan_enabled", "boolean"),
+    Field("posting_allowed_error", "string", optional=True),
+    Field("breadcrumbs", ListOf("string")),
+    Field("rubric_type", "long"),
+    Field("rubric_type_slug", "string"),
+    Field("is_delivery_rubric", "boolean"),
+    Field("is_shop_delivery_rubric", "boolean"),
+    Field("auction_enabled", "boolean"),
+    Field("cloudinary_video_enabled", "boolean"),
+    Field("imei_check_enabled", "boolean"),
+    Field("is_carcheck", "boolean"),
+    Field("is_service_rubric", "boolean", optional=True),
+))
+
+# A city.
+CITY = Record("city", (
+    Field("name", "string"),
+    Field("id", "long"),
+    Field("slug", "string"),
+    Field("coordinates", COORDINATES),
+))
+
+# A district of a city.
+DISTRICT = Record("district", (
+    Field("name", "string"),
+    Field("city", CITY),
+    Field("id", "long"),
+    Field("slug", "string"),
+    Field("post_codes", ListOf("long")),
+    Field("coordinates", COORDINATES),
+))

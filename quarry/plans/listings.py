@@ -372,3 +372,36 @@ def land_crawl(crawled: DataFrame, path: str) -> None:
         crawled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("load", "rubric_id").parquet(path)
     )
+
+
+# ---------------------------------------------------------------- master data from the web API
+
+def validate_documents(records: DataFrame, contract) -> tuple[DataFrame, DataFrame]:
+    """Split variant ``record`` rows into typed valid rows and rejects (``url``, ``record`` text, ``reason``)."""
+    checked = validate(records, "record", contract, "problems", "typed")
+    good = filter_computed(checked, F.size("problems") == 0, ["typed"]).select("typed.*")
+    bad = filter_computed(checked, F.size("problems") > 0).select(
+        "url", F.to_json("record").alias("record"), F.array_join("problems", "; ").alias("reason"))
+    return good, bad
+
+
+def masterdata_from_documents(rubric_docs: DataFrame, city_docs: DataFrame, district_docs: DataFrame):
+    """Validated rubrics (repeats across endpoints collapse), cities and districts, plus all rejects.
+
+    District documents may list districts directly or nest them per city under ``city_districts``; both
+    are flattened to one row per district.
+    """
+    from quarry.plans.listing_contract import CITY, DISTRICT, RUBRIC
+    from quarry.sources.rest import document_records
+
+    rubrics, bad_r = validate_documents(document_records(rubric_docs), RUBRIC)
+    rubrics = rubrics.withColumn("is_service_rubric", F.coalesce("is_service_rubric", F.lit(False))).dropDuplicates(["id"])
+    cities, bad_c = validate_documents(document_records(city_docs), CITY)
+    nested = document_records(district_docs)
+    inner = F.try_variant_get(F.col("record"), "$.city_districts", "array<variant>")
+    flat = nested.select("url", F.explode(F.coalesce(inner, F.array(F.col("record")))).alias("record"))
+    districts, bad_d = validate_documents(flat, DISTRICT)
+    rejects = (bad_r.withColumn("entity", F.lit("rubric"))
+               .unionByName(bad_c.withColumn("entity", F.lit("city")))
+               .unionByName(bad_d.withColumn("entity", F.lit("district"))))
+    return rubrics, cities, districts, rejects
