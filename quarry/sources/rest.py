@@ -200,3 +200,64 @@ def document_records(docs: DataFrame) -> DataFrame:
     single = F.when(F.try_variant_get(F.col("__doc"), "$", "map<string,variant>").isNotNull(), F.array(F.col("__doc")))
     arr = F.coalesce(results, F.try_variant_get(F.col("__doc"), "$", "array<variant>"), single)
     return parsed.select("url", F.explode(arr).alias("record"))
+
+
+class _LinesReader(DataSourceReader):
+    """Each entry is ``tag<TAB>url``; yields ``tag, line_number, line`` for every line of the file."""
+
+    def __init__(self, options: dict):
+        self.entries = [e for e in options.get("entries", "").split("\n") if e]
+        self.attempts = int(options.get("attempts", "3"))
+        self.pause = float(options.get("pause", "1.0"))
+        self.max_partitions = int(options.get("max_partitions", "8"))
+
+    def partitions(self):
+        return _spread(self.entries, self.max_partitions)
+
+    def _open(self, url: str):
+        for attempt in range(self.attempts):
+            if attempt:
+                time.sleep(self.pause)
+            try:
+                return urllib.request.urlopen(url, timeout=60)
+            except (urllib.error.URLError, OSError) as err:
+                if attempt + 1 == self.attempts:
+                    raise RuntimeError(f"{url}: {err}") from err
+        raise RuntimeError(url)
+
+    def read(self, partition: KeysPartition) -> Iterator[tuple]:
+        import gzip
+        import io
+
+        for entry in partition.keys:
+            tag, url = entry.split("\t", 1)
+            # A failure after the first line fails the task; Spark reruns it whole, so no line repeats.
+            with self._open(url) as reply:
+                stream = gzip.GzipFile(fileobj=reply) if url.endswith(".gz") else reply
+                text = io.TextIOWrapper(stream, encoding="utf-8", newline="")
+                for n, line in enumerate(text):
+                    yield tag, n, line.rstrip("\r\n")
+
+
+class UrlLinesSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "url_lines"
+
+    def schema(self) -> str:
+        return "tag string, line_number bigint, line string"
+
+    def reader(self, schema) -> DataSourceReader:
+        return _LinesReader(self.options)
+
+
+def scan_url_lines(spark: SparkSession, entries: list[tuple[str, str]], attempts: int = 3, pause: float = 1.0,
+                   max_partitions: int = 8) -> DataFrame:
+    """Lines of remote text files (gzip by ``.gz`` suffix), each tagged: ``tag, line_number, line``."""
+    register(spark)
+    spark.dataSource.register(UrlLinesSource)
+    return (
+        spark.read.format("url_lines").option("entries", "\n".join(f"{t}\t{u}" for t, u in entries))
+        .option("attempts", str(attempts)).option("pause", str(pause))
+        .option("max_partitions", str(max_partitions)).load()
+    )
