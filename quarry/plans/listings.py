@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import (
@@ -89,10 +89,18 @@ def stg_districts(districts: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- pages
 
 def latest_pages(pages: DataFrame) -> DataFrame:
-    """The latest successful fetch per (load, rubric, page): greatest ``fetched_at``, then ``page_id``."""
+    """The latest successful fetch per (load, rubric, page): greatest ``fetched_at``, then ``page_id``.
+
+    An aggregate rather than a window: each task keeps one candidate per page before the shuffle, so a
+    page fetched many times costs one row of shuffle per task, not all its copies in one task.
+    """
     ok = pages.where(F.col("status") == 200)
-    w = Window.partitionBy("load", "rubric_id", "page").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
-    return ok.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    keys = ["load", "rubric_id", "page"]
+    rest = [c for c in ok.columns if c not in keys]
+    best = ok.groupBy(*keys).agg(
+        F.max_by(F.struct(*rest), F.struct("fetched_at", "page_id")).alias("__best")
+    )
+    return best.select(*keys, "__best.*").select(*ok.columns)
 
 
 def land_listing_pages(pages: DataFrame) -> DataFrame:
@@ -277,9 +285,13 @@ def price_and_popularity(mart: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- attributes
 
 def _highest_record_per_id(df: DataFrame, id_col: str) -> DataFrame:
-    """One row per id: the record on the highest page number, then the highest position in the page."""
-    w = Window.partitionBy(id_col).orderBy(F.col("page").desc(), F.col("position").desc())
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    """One row per id: the record on the highest page number, then the highest position in the page.
+
+    A ``max_by`` aggregate, combined in each task before the shuffle, so many copies of one id stay cheap.
+    """
+    rest = [c for c in df.columns if c != id_col]
+    best = df.groupBy(id_col).agg(F.max_by(F.struct(*rest), F.struct("page", "position")).alias("__best"))
+    return best.select(id_col, "__best.*").select(*df.columns)
 
 
 def latest_ad_per_id(pages: DataFrame, catalog: DataFrame) -> DataFrame:
