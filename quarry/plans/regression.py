@@ -89,10 +89,14 @@ def training_rows(df: DataFrame, spec: RegressionSpec) -> DataFrame:
 def fit(df: DataFrame, spec: RegressionSpec = BODY_MASS) -> PipelineModel:
     """Fit the model on the rows with a label. Category lists are read from a distinct aggregate."""
     train = training_rows(df, spec)
+    # One pass counts every category of every text feature; the result has one row per category.
+    pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value"))
+                                for f in spec.text_features]))
+    counts = train.select(pairs.alias("p")).groupBy("p.feature", "p.value").count().collect()
     categories = {}
     for f in spec.text_features:
-        counts = train.groupBy(f).count().collect()  # one row per category
-        categories[f] = [r[f] for r in sorted(counts, key=lambda r: (-r["count"], r[f] is None, r[f] or ""))]
+        rows = [r for r in counts if r["feature"] == f]
+        categories[f] = [r["value"] for r in sorted(rows, key=lambda r: (-r["count"], r["value"] is None, r["value"] or ""))]
     enc = Encoding(categories)
     imputed = [f"__{c}__imputed" for c in spec.numeric_features]
     stages = [

@@ -27,10 +27,9 @@ def ml_train_body_mass(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trained(spark: SparkSession, data_dir: str):
+    """A model fitted on the folder's birds (storing it is the training job's step)."""
     birds = _birds(spark, data_dir)
-    model = M.fit(birds)
-    M.save(model, _model_path(spark))
-    return M.load(_model_path(spark)), birds
+    return M.fit(birds), birds
 
 
 def ml_evaluate_body_mass(spark: SparkSession, data_dir: str) -> DataFrame:
