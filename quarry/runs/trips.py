@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.columns import SURROGATE_NULL
 from quarry.plans import loads, trips
 from quarry.session import run_folder
 from quarry.sources.files import read_table
@@ -339,7 +340,7 @@ def _staged_trips_sql(table: str, prefix: str, yellow: bool) -> str:
 
     money = "DECIMAL(38,9)"
     pickup = f"{prefix}_pickup_datetime"
-    null = "'_dbt_utils_surrogate_key_null_'"
+    null = f"'{SURROGATE_NULL}'"
     trip_id = (
         f"md5(coalesce(CAST(vendorid AS VARCHAR), {null}) || '-' || "
         f"coalesce(strftime(timezone('UTC', {pickup}), '%Y-%m-%d %H:%M:%S') || '+00', {null}))"

@@ -44,13 +44,17 @@ def configure(spark: SparkSession) -> None:
 
 
 def output_root(spark: SparkSession) -> str:
-    """The shared folder named by the session, where jobs land files, tables and checkpoints."""
+    """The shared folder named by the session, where jobs land files, tables and checkpoints.
+
+    ``spark.checkpoint.dir`` first; a session without one uses a folder inside its table warehouse
+    (``spark.sql.warehouse.dir``), which a cluster also places on shared storage.
+    """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get(OUTPUT_CONF, None)
     if not root:
-        raise RuntimeError(
-            f"{OUTPUT_CONF} is not set: give the session a shared folder for job output "
-            "(SparkContext.setCheckpointDir or the spark.checkpoint.dir setting)"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(f"{OUTPUT_CONF} is not set: give the session a shared folder for job output")
+        root = warehouse.rstrip("/") + "/quarry-output"
     return root.rstrip("/")
 
 
