@@ -77,11 +77,17 @@ def land_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_advertisements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid ads written per load and rubric; the folder is replaced whole, so an emptied rubric leaves nothing."""
+    """Valid ads written per load and rubric, with the rejects table beside them.
+
+    The folder is replaced whole, so a rubric that has emptied leaves no stale files.
+    """
     path = run_folder(spark, "raw_advertisements")
-    ads = L.raw_advertisements(_checked(spark, data_dir))
-    ads.withColumn("rubric_part", F.col("rubric")).write.mode("overwrite").partitionBy("load", "rubric_part").parquet(path)
-    return spark.read.parquet(path).select(*ads.columns)
+    pages, catalog = _pages(spark, data_dir), _catalog(spark, data_dir)
+    checked = L.checked_ads(pages, catalog)
+    ads = L.raw_advertisements(checked)
+    ads.withColumn("rubric_part", F.col("rubric")).write.mode("overwrite").partitionBy("load", "rubric_part").parquet(f"{path}/ads")
+    L.rejected_ad_records(pages, catalog, checked).write.mode("overwrite").parquet(f"{path}/rejects")
+    return spark.read.parquet(f"{path}/ads").select(*ads.columns)
 
 
 def rejected_ad_records(spark: SparkSession, data_dir: str) -> DataFrame:
