@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,10 +84,12 @@ def raw_advertisements(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = run_folder(spark, "raw_advertisements")
     pages, catalog = _pages(spark, data_dir), _catalog(spark, data_dir)
-    checked = L.checked_ads(pages, catalog)
+    # Both outputs come from one contract check; the cache keeps its lineage, so lost blocks are recomputed.
+    checked = L.checked_ads(pages, catalog).persist(StorageLevel.MEMORY_AND_DISK)
     ads = L.raw_advertisements(checked)
     ads.withColumn("rubric_part", F.col("rubric")).write.mode("overwrite").partitionBy("load", "rubric_part").parquet(f"{path}/ads")
     L.rejected_ad_records(pages, catalog, checked).write.mode("overwrite").parquet(f"{path}/rejects")
+    checked.unpersist()
     return spark.read.parquet(f"{path}/ads").select(*ads.columns)
 
 
