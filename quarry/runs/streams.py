@@ -100,3 +100,20 @@ FROM m WHERE json_type(p) = 'OBJECT'
 SIGNUP_STREAM_TO_TABLE_SQL = f"""
 SELECT DISTINCT ON (partition, "offset") * FROM ({SIGNUP_STREAM_TYPED_SQL})
 """
+
+
+def signup_stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine of the once-only landing: each undecodable message once, with the reason."""
+    out = run_folder(spark, "signup_stream_rejects")
+    _await(*signup.land_once(topic_stream(spark, data_dir), f"{out}/table", f"{out}/rejects",
+                             f"{out}/checkpoint"))
+    return spark.read.parquet(f"{out}/rejects").select("topic", "partition", "offset", "payload", "reason")
+
+
+SIGNUP_STREAM_REJECTS_SQL = """
+SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset",
+       decode(value) AS payload,
+       CASE WHEN value IS NULL THEN 'null value' ELSE 'value is not a JSON object' END AS reason
+FROM signup_messages
+WHERE value IS NULL OR NOT coalesce(json_valid(decode(value)), false) OR json_type(decode(value)) <> 'OBJECT'
+"""

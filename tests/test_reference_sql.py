@@ -40,6 +40,7 @@ CASES = {
     "signup_stream_with_metadata": (streams.signup_stream_with_metadata, streams.SIGNUP_STREAM_WITH_METADATA_SQL),
     "signup_stream_typed": (streams.signup_stream_typed, streams.SIGNUP_STREAM_TYPED_SQL),
     "signup_stream_to_table": (streams.signup_stream_to_table, streams.SIGNUP_STREAM_TO_TABLE_SQL),
+    "signup_stream_rejects": (streams.signup_stream_rejects, streams.SIGNUP_STREAM_REJECTS_SQL),
 }
 
 # The smallest generated folder and the folder of odd rows (nulls, repeats, repeated keys).
