@@ -84,7 +84,11 @@ def type_ok(v: Column, t: FieldType) -> Column:
         return record_ok(v, t)
     if isinstance(t, ListOf):
         arr = F.try_variant_get(v, "$", "array<variant>")
-        return arr.isNotNull() & F.forall(arr, lambda e: ~_is_null(e) & type_ok(e, t.element))
+        if isinstance(t.element, Record):
+            rec = t.element
+            maps = F.transform(arr, lambda e: as_object(e))
+            return F.coalesce(F.forall(maps, lambda m: m.isNotNull() & _map_ok(m, rec)), F.lit(False))
+        return F.coalesce(F.forall(arr, lambda e: ~_is_null(e) & type_ok(e, t.element)), F.lit(False))
     if t == "string":
         return _kind(v) == "STRING"
     if t == "boolean":
@@ -102,15 +106,23 @@ def _unknown_keys(m: Column, rec: Record) -> Column:
     return F.array_except(F.map_keys(m), F.array(*[F.lit(n) for n in rec.names]))
 
 
-def record_ok(v: Column, rec: Record) -> Column:
-    """True when ``v`` is a JSON object that keeps the record contract (nested records included)."""
-    m = as_object(v)
-    ok = m.isNotNull() & (F.size(_unknown_keys(m, rec)) == 0)
+def _map_ok(m: Column, rec: Record) -> Column:
+    """``rec`` holds for the object ``m`` (a map column or lambda variable, so reading it is cheap)."""
+    ok = F.size(_unknown_keys(m, rec)) == 0
     for f in rec.fields:
         x = m[f.name]
-        field_ok = F.when(_is_null(x), F.lit(f.optional)).otherwise(type_ok(x, f.type))
-        ok = ok & field_ok
-    return F.coalesce(ok, F.lit(False))
+        ok = ok & F.when(_is_null(x), F.lit(f.optional)).otherwise(type_ok(x, f.type))
+    return ok
+
+
+def _bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and hand it to ``body`` as a lambda variable (no re-evaluation per use)."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def record_ok(v: Column, rec: Record) -> Column:
+    """True when ``v`` is a JSON object that keeps the record contract (nested records included)."""
+    return F.coalesce(_bind(as_object(v), lambda m: m.isNotNull() & _map_ok(m, rec)), F.lit(False))
 
 
 def problems(m: Column, rec: Record) -> Column:
@@ -139,15 +151,20 @@ def _text_value(x: Column) -> Column:
     )
 
 
+def _map_convert(m: Column, rec: Record) -> Column:
+    return F.struct(*[convert(m[f.name], f.type).alias(f.name) for f in rec.fields])
+
+
 def convert(v: Column, t: FieldType) -> Column:
     """The typed Spark value of a JSON value that keeps ``t``; absent or null gives null."""
     if isinstance(t, Record):
-        m = as_object(v)
-        return F.when(_is_null(v), F.lit(None)).otherwise(
-            F.struct(*[convert(m[f.name], f.type).alias(f.name) for f in t.fields])
-        )
+        return F.when(_is_null(v), F.lit(None)).otherwise(_bind(as_object(v), lambda m: _map_convert(m, t)))
     if isinstance(t, ListOf):
-        return F.transform(F.try_variant_get(v, "$", "array<variant>"), lambda e: convert(e, t.element))
+        arr = F.try_variant_get(v, "$", "array<variant>")
+        if isinstance(t.element, Record):
+            rec = t.element
+            return F.transform(arr, lambda e: _bind(as_object(e), lambda m: _map_convert(m, rec)))
+        return F.transform(arr, lambda e: convert(e, t.element))
     if t == "map":
         return F.transform_values(as_object(v), lambda k, x: _text_value(x))
     return F.when(_is_null(v), F.lit(None).cast(_SPARK_SCALARS[t])).otherwise(
