@@ -136,25 +136,30 @@ def landing_handler(root: str) -> Callable[[DataFrame, int], None]:
     return land
 
 
-def land_once(messages: DataFrame, table_path: str, rejects_path: str, checkpoint: str) -> tuple[StreamingQuery, StreamingQuery]:
+def _dedup(df: DataFrame, horizon: str | None) -> DataFrame:
+    if horizon is None:
+        return df.dropDuplicates(MESSAGE_KEY)
+    return df.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+
+
+def land_once(messages: DataFrame, table_path: str, rejects_path: str, checkpoint: str,
+              redelivery_horizon: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Land decodable messages once each, by (topic, partition, offset), and quarantine the rest.
 
     De-duplication keeps every message key seen in the checkpointed state store (RocksDB), so a
     redelivery is dropped however late it comes and a restart neither repeats nor loses a message; the
     Parquet file sink commits each batch exactly once. The state grows with the number of distinct
-    messages: where the broker bounds redelivery delay, add a watermark on ``timestamp`` and use
-    ``dropDuplicatesWithinWatermark`` to bound it.
+    messages; when the broker bounds how late a redelivery can come, pass that bound as
+    ``redelivery_horizon`` (e.g. ``"1 day"``) and keys are kept only that long past the watermark.
+    Messages older than the watermark are then dropped as late, so the bound must cover real lateness.
     """
     spark = messages.sparkSession
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != STATE_STORE_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
     decoded = with_decoded(messages)
-    good = (
-        decoded.where(F.col("record").isNotNull())
-        .dropDuplicates(MESSAGE_KEY)
-        .select("topic", "partition", "offset", "record.*")
-    )
-    bad = rejected_messages(messages).dropDuplicates(MESSAGE_KEY)
+    good = _dedup(decoded.where(F.col("record").isNotNull()), redelivery_horizon).select(
+        "topic", "partition", "offset", "record.*")
+    bad = _dedup(rejected_messages(messages), redelivery_horizon)
     q1 = (
         good.writeStream.format("parquet").option("path", table_path)
         .option("checkpointLocation", f"{checkpoint}/table").outputMode("append")

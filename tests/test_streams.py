@@ -82,3 +82,14 @@ def test_handler_resumes_after_last_batch(spark, tmp_path):
     write_topic(spark, src, [ROWS_2])
     signup.process(signup.typed_records(topic_stream(spark, src)), handler, f"{out}/ck").awaitTermination()
     assert seen == [(0, 4), (1, 2)]
+
+
+def test_bounded_state_variant_lands_the_same(spark, tmp_path):
+    src = str(tmp_path / "topic")
+    out = str(tmp_path / "out")
+    write_topic(spark, src, [ROWS_1, ROWS_2])
+    for q in signup.land_once(topic_stream(spark, src), f"{out}/table", f"{out}/rejects", f"{out}/ck",
+                              redelivery_horizon="1 day"):
+        q.awaitTermination()
+    table = sorted((r["partition"], r["offset"]) for r in spark.read.parquet(f"{out}/table").collect())
+    assert table == [(0, 0), (0, 1), (0, 2), (1, 0)]
