@@ -12,7 +12,6 @@ with the training mean label as baseline, baseline plus attributions equals the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
