@@ -305,3 +305,50 @@ def weekly_unshared_trips(fhv: DataFrame) -> DataFrame:
 def pickup_location_buckets(fhv: DataFrame) -> DataFrame:
     """Every for-hire trip with a named bucket of its pickup location id."""
     return fhv.withColumn("location_bucket", location_bucket("PULocationID"))
+
+
+# ---------------------------------------------------------------- data quality
+
+def trip_quality_counts(raw: DataFrame, service: str, zones: DataFrame, prefix: str | None) -> DataFrame:
+    """Rows failing each quality check of one service's raw trips: ``service, check, rows``.
+
+    All checks but one are conditional sums in a single aggregate (one pass, combined map-side); repeated
+    rows are counted as rows minus distinct rows, which needs one distinct aggregate.
+    """
+    pickup = F.col(f"{prefix}_pickup_datetime" if prefix else "pickup_datetime")
+    dropoff = F.col(f"{prefix}_dropoff_datetime" if prefix else "dropoff_datetime")
+    pu = F.col("pulocationid" if prefix else "PULocationID")
+    do = F.col("dolocationid" if prefix else "DOLocationID")
+    known = sized_broadcast(known_zones(dim_zones(zones)).select(F.col("location_id").alias("__known")))
+    flagged = (
+        raw.join(known.withColumnRenamed("__known", "__pu_known"), pu == F.col("__pu_known"), "left")
+        .join(known.withColumnRenamed("__known", "__do_known"), do == F.col("__do_known"), "left")
+    )
+    checks = {
+        "dropoff_not_after_pickup": dropoff <= pickup,
+        "longer_than_a_day": (F.unix_timestamp(dropoff) - F.unix_timestamp(pickup)) > 86400,
+        "pickup_outside_2019_2020": ~F.year(pickup).between(2019, 2020),
+        "pickup_zone_missing_or_unknown": F.col("__pu_known").isNull(),
+        "dropoff_zone_missing_or_unknown": F.col("__do_known").isNull(),
+    }
+    if prefix:
+        checks.update({
+            "meter_fields_null": F.col("vendorid").isNull(),
+            "zero_distance": F.col("trip_distance") == 0,
+            "negative_total": F.col("total_amount") < 0,
+        })
+    sums = flagged.agg(
+        F.count(F.lit(1)).alias("__rows"),
+        *[F.sum(F.coalesce(c, F.lit(False)).cast("bigint")).alias(name) for name, c in checks.items()],
+    )
+    distinct_rows = raw.distinct().agg(F.count(F.lit(1)).alias("__distinct"))
+    names = list(checks)
+    stacked = sums.select(
+        F.lit(service).alias("service"),
+        F.explode(F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).alias("rows")) for n in names])).alias("c"),
+    ).select("service", "c.check", "c.rows")
+    both = sums.select(F.col("__rows").alias("n"), F.lit(0).cast("bigint").alias("d")).unionByName(
+        distinct_rows.select(F.lit(0).cast("bigint").alias("n"), F.col("__distinct").alias("d")))
+    copies = both.agg((F.sum("n") - F.sum("d")).alias("rows")).select(
+        F.lit(service).alias("service"), F.lit("repeated_row_copies").alias("check"), "rows")
+    return stacked.unionByName(copies)

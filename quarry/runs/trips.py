@@ -428,3 +428,49 @@ FROM (
 ) WHERE (service IN ('yellow', 'green') AND year IN (2019, 2020)) OR (service = 'fhv' AND year = 2019)
 GROUP BY 1, 2, 3
 """
+
+
+def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of dirty trip records per service and check, to watch the raw feeds."""
+    zones = _t(spark, data_dir, "taxi_zones")
+    parts = [
+        trips.trip_quality_counts(_t(spark, data_dir, "yellow_trips"), "yellow", zones, "tpep"),
+        trips.trip_quality_counts(_t(spark, data_dir, "green_trips"), "green", zones, "lpep"),
+        trips.trip_quality_counts(_t(spark, data_dir, "fhv_trips"), "fhv", zones, None),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _quality_sql(table: str, service: str, prefix: str | None) -> str:
+    pickup = f"{prefix}_pickup_datetime" if prefix else "pickup_datetime"
+    dropoff = f"{prefix}_dropoff_datetime" if prefix else "dropoff_datetime"
+    pu, do = ("pulocationid", "dolocationid") if prefix else ("PULocationID", "DOLocationID")
+    checks = {
+        "dropoff_not_after_pickup": f"{dropoff} <= {pickup}",
+        "longer_than_a_day": f"floor(epoch({dropoff})) - floor(epoch({pickup})) > 86400",
+        "pickup_outside_2019_2020": f"year(timezone('UTC', {pickup})) NOT BETWEEN 2019 AND 2020",
+        "pickup_zone_missing_or_unknown": f"{pu} IS NULL OR {pu} NOT IN (SELECT locationid FROM {_KNOWN_ZONES})",
+        "dropoff_zone_missing_or_unknown": f"{do} IS NULL OR {do} NOT IN (SELECT locationid FROM {_KNOWN_ZONES})",
+    }
+    if prefix:
+        checks.update({
+            "meter_fields_null": "vendorid IS NULL",
+            "zero_distance": "trip_distance = 0",
+            "negative_total": "total_amount < 0",
+        })
+    rows = [f"SELECT '{service}' AS service, '{name}' AS \"check\", "
+            f"CAST(count(*) FILTER (WHERE coalesce({cond}, false)) AS BIGINT) AS rows FROM {table}"
+            for name, cond in checks.items()]
+    rows.append(f"SELECT '{service}', 'repeated_row_copies', "
+                f"CAST((SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS BIGINT)")
+    return "\nUNION ALL\n".join(rows)
+
+
+TRIP_QUALITY_REPORT_SQL = "\nUNION ALL\n".join([
+    _quality_sql("yellow_trips", "yellow", "tpep"),
+    _quality_sql("green_trips", "green", "lpep"),
+    _quality_sql("fhv_trips", "fhv", None),
+])

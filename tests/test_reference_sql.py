@@ -33,6 +33,7 @@ CASES = {
     "top_pickup_zones": (trips.top_pickup_zones, trips.TOP_PICKUP_ZONES_SQL),
     "weekly_unshared_trips": (trips.weekly_unshared_trips, trips.WEEKLY_UNSHARED_TRIPS_SQL),
     "pickup_location_buckets": (trips.pickup_location_buckets, trips.PICKUP_LOCATION_BUCKETS_SQL),
+    "trip_quality_report": (trips.trip_quality_report, trips.TRIP_QUALITY_REPORT_SQL),
     "stg_rubrics": (listings.stg_rubrics, listings.STG_RUBRICS_SQL),
     "stg_cities": (listings.stg_cities, listings.STG_CITIES_SQL),
     "stg_districts": (listings.stg_districts, listings.STG_DISTRICTS_SQL),
