@@ -417,3 +417,35 @@ def masterdata_from_documents(rubric_docs: DataFrame, city_docs: DataFrame, dist
                .unionByName(bad_c.withColumn("entity", F.lit("city")))
                .unionByName(bad_d.withColumn("entity", F.lit("district"))))
     return rubrics, cities, districts, rejects
+
+
+# ---------------------------------------------------------------- crawl reconciliation
+
+def listing_load_report(pages: DataFrame, catalog: DataFrame, checked: DataFrame | None = None) -> DataFrame:
+    """Per load and crawl rubric: fetches, failed fetches, pages, unparsable pages, ads, valid, rejected.
+
+    Each figure is an aggregate keyed by (load, rubric_id); the joins combine a few rows per rubric.
+    """
+    crawl = sized_broadcast(crawl_rubric_ids(catalog))
+    fetched = pages.join(crawl, "rubric_id", "left_semi").groupBy("load", "rubric_id").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.sum((F.col("status") != 200).cast("bigint")).alias("failed_fetches"),
+    )
+    parsed = parse_pages(crawl_pages(pages, catalog)).groupBy("load", "rubric_id").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.sum(F.col("results").isNull().cast("bigint")).alias("unparsable_pages"),
+        F.sum(F.coalesce(F.size("results"), F.lit(0))).cast("bigint").alias("ads"),
+    )
+    checked = checked if checked is not None else checked_ads(pages, catalog)
+    outcome = checked.groupBy("load", "rubric_id").agg(
+        F.sum((F.size("problems") == 0).cast("bigint")).alias("valid_ads"),
+        F.sum((F.size("problems") > 0).cast("bigint")).alias("rejected_ads"),
+        F.count_distinct(F.when(F.size("problems") == 0, F.col("ad.id"))).alias("distinct_valid_ids"),
+    )
+    zero = {"pages": 0, "unparsable_pages": 0, "ads": 0, "valid_ads": 0, "rejected_ads": 0, "distinct_valid_ids": 0}
+    return (
+        fetched.join(parsed, ["load", "rubric_id"], "left").join(outcome, ["load", "rubric_id"], "left")
+        .fillna(zero)
+        .select("load", "rubric_id", "fetches", "failed_fetches", "pages", "unparsable_pages", "ads",
+                "valid_ads", "rejected_ads", "distinct_valid_ids")
+    )

@@ -249,3 +249,8 @@ def stage_listings(spark: SparkSession, data_dir: str) -> DataFrame:
             one = table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
             out = one if out is None else out.unionByName(one)
     return out
+
+
+def listing_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile each crawl: fetches, pages, ads, valid and rejected ads per load and rubric."""
+    return L.listing_load_report(_pages(spark, data_dir), _catalog(spark, data_dir))

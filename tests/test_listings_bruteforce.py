@@ -110,3 +110,14 @@ def test_same_current_ads(both):
     full = Counter(a["id"] for load, _, _, a in valid if load == "full" and a["id"] not in inc)
     got = Counter(r["advertisement_id"] for r in L.core_advertisement(L.clean_advertisements(spark_valid)).collect())
     assert got == inc + full
+
+
+def test_load_report_reconciles(spark, data_root):
+    data = f"{data_root}/odd"
+    pages, catalog = read_table(spark, data, "listing_pages"), read_table(spark, data, "rubric_catalog")
+    (valid, rejected) = python_reading(spark, data)
+    rows = L.listing_load_report(pages, catalog).collect()
+    assert all(r["valid_ads"] + r["rejected_ads"] == r["ads"] for r in rows)
+    assert sum(r["valid_ads"] for r in rows) == len(valid)
+    assert sum(r["rejected_ads"] for r in rows) + sum(r["unparsable_pages"] for r in rows) == len(rejected)
+    assert sum(r["fetches"] for r in rows) >= sum(r["pages"] for r in rows)
