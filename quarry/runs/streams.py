@@ -33,10 +33,11 @@ def _await(*queries) -> None:
 
 
 def signup_stream_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode each message into the sign-up record and hand every batch to a handler that lands it."""
+    """Decode each message into the sign-up record and hand every batch to handlers that land and print it."""
     out = run_folder(spark, "signup_stream_typed")
     records = signup.typed_records(topic_stream(spark, data_dir))
-    _await(signup.process(records, signup.landing_handler(f"{out}/records"), f"{out}/checkpoint"))
+    handler = signup.both_handlers(signup.landing_handler(f"{out}/records"), signup.print_handler)
+    _await(signup.process(records, handler, f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/records").drop("batch_id")
 
 

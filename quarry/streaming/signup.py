@@ -127,6 +127,20 @@ def print_handler(batch: DataFrame, batch_id: int) -> None:
     batch.foreachPartition(show)
 
 
+def both_handlers(*handlers: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """One handler that runs several in order on the same batch (the batch is cached between them)."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for h in handlers:
+                h(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 def landing_handler(root: str) -> Callable[[DataFrame, int], None]:
     """A handler that writes each batch to ``root/batch_id=<n>``; a replayed batch overwrites itself."""
 
