@@ -13,8 +13,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A dimension with at most this many rows is shipped to every task instead of shuffling the fact.
+# A dimension with at most this many rows, and an estimated size under the byte cap, is shipped to every
+# task instead of shuffling the fact.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 # ---------------------------------------------------------------- projections and filters
@@ -128,14 +130,30 @@ def clean_attribute_names(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- joins
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows to find out."""
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` (an upper bound built from file sizes), or None if unavailable."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                   max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and is not estimated above ``max_bytes``.
+
+    The row count reads at most ``max_rows + 1`` rows; the byte estimate costs no job.
+    """
+    size = estimated_bytes(df)
+    if size is not None and size > max_bytes:
+        return False
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its size is within the bound, otherwise ``df`` unchanged (a shuffle join)."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                    max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its size is within the bounds, otherwise ``df`` unchanged (a shuffle join)."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner",

@@ -126,3 +126,12 @@ def test_exact_median_against_numpy(spark):
 def test_sized_broadcast_checks_rows(spark):
     small = spark.range(10)
     assert R.fits_broadcast(small, 10) and not R.fits_broadcast(small, 9)
+
+
+def test_broadcast_guard_also_bounds_bytes(spark, tmp_path):
+    path = str(tmp_path / "wide")
+    spark.range(1000).selectExpr("id", "repeat('x', 1000) AS pad").write.parquet(path)
+    wide = spark.read.parquet(path)
+    assert R.estimated_bytes(wide) > 10_000
+    assert not R.fits_broadcast(wide, max_rows=10_000, max_bytes=10_000)
+    assert R.fits_broadcast(wide, max_rows=10_000, max_bytes=10**9)
