@@ -172,15 +172,17 @@ def join_roles(
     """Join one dimension once per role; unmatched rows in any role are dropped.
 
     ``roles`` maps a role name to ``(fact_key, {dim_column: output_name})``. The dimension is checked once
-    and, if small, broadcast once per role; the fact is never shuffled.
+    and, if small, broadcast once: every role joins the same frame under its own alias, so the planner
+    reuses one broadcast for all roles and the fact is never shuffled.
     """
     side = sized_broadcast(dim, max_broadcast_rows)
-    out = fact
+    out = fact.alias("__fact")
+    kept = [F.col(f"__fact.{c}") for c in fact.columns]
     for role, (fact_key, columns) in roles.items():
         alias = f"__{role}"
-        d = side.select(F.col(dim_key).alias(f"{alias}_key"), *[F.col(c).alias(n) for c, n in columns.items()])
-        out = out.join(d, out[fact_key] == d[f"{alias}_key"], "inner").drop(f"{alias}_key")
-    return out
+        out = out.join(side.alias(alias), F.col(f"__fact.{fact_key}") == F.col(f"{alias}.{dim_key}"), "inner")
+        kept += [F.col(f"{alias}.{c}").alias(n) for c, n in columns.items()]
+    return out.select(*kept)
 
 
 def anti_join_not_in(df: DataFrame, other: DataFrame, key: str, other_key: str | None = None) -> DataFrame:
