@@ -290,7 +290,8 @@ def _highest_record_per_id(df: DataFrame, id_col: str) -> DataFrame:
     A ``max_by`` aggregate, combined in each task before the shuffle, so many copies of one id stay cheap.
     """
     rest = [c for c in df.columns if c != id_col]
-    best = df.groupBy(id_col).agg(F.max_by(F.struct(*rest), F.struct("page", "position")).alias("__best"))
+    order = ["page", "position"] + (["page_id"] if "page_id" in df.columns else [])  # page_id: repeatable ties
+    best = df.groupBy(id_col).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("__best"))
     return best.select(id_col, "__best.*").select(*df.columns)
 
 
@@ -303,8 +304,9 @@ def latest_ad_per_id(pages: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("page").cast("int").alias("page"), F.col("position").cast("int").alias("position"),
         F.when(F.schema_of_variant(F.col("__obj")["hit_count"]) == "BIGINT",
                F.try_variant_get(F.col("__obj")["hit_count"], "$", "bigint")).alias("hit_count"),
+        "page_id",
     )
-    return _highest_record_per_id(ided, "advertisement_id")
+    return _highest_record_per_id(ided, "advertisement_id").drop("page_id")
 
 
 def decoded_attributes_long(ads: DataFrame, features: DataFrame) -> DataFrame:
@@ -314,9 +316,10 @@ def decoded_attributes_long(ads: DataFrame, features: DataFrame) -> DataFrame:
     up in the feature's choice map, so an unknown code gives null and non-choice types pass through.
     """
     full = ads.where(F.col("load") == FULL).select(
-        F.col("id").alias("advertisement_id"), F.col("rubric").alias("rubric_id"), "page", "position", "attrs"
+        F.col("id").alias("advertisement_id"), F.col("rubric").alias("rubric_id"), "page", "position", "page_id",
+        "attrs",
     )
-    last = _highest_record_per_id(full, "advertisement_id")
+    last = _highest_record_per_id(full, "advertisement_id").drop("page_id")
     entries = last.select("advertisement_id", "rubric_id", F.explode("attrs").alias("raw_name", "raw_value"))
     f = sized_broadcast(
         features.select("rubric_id", F.col("feature_name").alias("raw_name"), "feature_type", "feature_choices")
