@@ -47,3 +47,14 @@ def test_warehouse_append_doubles_on_second_load(spark, data_root, tmp_path):
     n2 = loads.load_months_to_warehouse(yellow, "yellow_append_test", (2019,), (2, 3), path)
     assert n1 == n2 > 0
     assert spark.table("yellow_append_test").count() == 2 * n1
+
+
+def test_normalise_trip_file_for_database_load(spark):
+    raw = spark.createDataFrame(
+        [(1, "2019-01-01 00:00:00", "Y"), (2, "2019-01-01 01:00:00", "y"), (3, None, None), (4, "2019-01-02 00:00:00", "N")],
+        "VendorID bigint, tpep_pickup_datetime string, Store_And_Fwd_Flag string",
+    )
+    out = loads.normalise_trip_file(raw)
+    assert out.columns == ["vendorid", "tpep_pickup_datetime", "store_and_fwd_flag"]
+    assert out.schema["tpep_pickup_datetime"].dataType.simpleString() == "timestamp"
+    assert [r["store_and_fwd_flag"] for r in out.orderBy("vendorid").collect()] == [True, None, None, False]
