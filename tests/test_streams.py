@@ -93,3 +93,18 @@ def test_bounded_state_variant_lands_the_same(spark, tmp_path):
         q.awaitTermination()
     table = sorted((r["partition"], r["offset"]) for r in spark.read.parquet(f"{out}/table").collect())
     assert table == [(0, 0), (0, 1), (0, 2), (1, 0)]
+
+
+def test_both_handlers_see_every_batch(spark, tmp_path):
+    src = str(tmp_path / "topic")
+    out = str(tmp_path / "out")
+    write_topic(spark, src, [ROWS_1])
+    seen = []
+
+    def count(batch, batch_id):
+        seen.append(batch.count())
+
+    handler = signup.both_handlers(signup.landing_handler(f"{out}/records"), count)
+    signup.process(signup.typed_records(topic_stream(spark, src)), handler, f"{out}/ck").awaitTermination()
+    assert seen == [4]
+    assert spark.read.parquet(f"{out}/records").count() == 4
