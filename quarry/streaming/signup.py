@@ -157,7 +157,7 @@ def _dedup(df: DataFrame, horizon: str | None) -> DataFrame:
 
 
 def land_once(messages: DataFrame, table_path: str, rejects_path: str, checkpoint: str,
-              redelivery_horizon: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+              redelivery_horizon: str | None = None, available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
     """Land decodable messages once each, by (topic, partition, offset), and quarantine the rest.
 
     De-duplication keeps every message key seen in the checkpointed state store (RocksDB), so a
@@ -166,6 +166,7 @@ def land_once(messages: DataFrame, table_path: str, rejects_path: str, checkpoin
     messages; when the broker bounds how late a redelivery can come, pass that bound as
     ``redelivery_horizon`` (e.g. ``"1 day"``) and keys are kept only that long past the watermark.
     Messages older than the watermark are then dropped as late, so the bound must cover real lateness.
+    ``available_now`` processes what is there and stops; otherwise the queries keep running.
     """
     spark = messages.sparkSession
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != STATE_STORE_PROVIDER:
@@ -174,14 +175,9 @@ def land_once(messages: DataFrame, table_path: str, rejects_path: str, checkpoin
     good = _dedup(decoded.where(F.col("record").isNotNull()), redelivery_horizon).select(
         "topic", "partition", "offset", "record.*")
     bad = _dedup(rejected_messages(messages), redelivery_horizon)
-    q1 = (
-        good.writeStream.format("parquet").option("path", table_path)
-        .option("checkpointLocation", f"{checkpoint}/table").outputMode("append")
-        .trigger(availableNow=True).start()
-    )
-    q2 = (
-        bad.writeStream.format("parquet").option("path", rejects_path)
-        .option("checkpointLocation", f"{checkpoint}/rejects").outputMode("append")
-        .trigger(availableNow=True).start()
-    )
-    return q1, q2
+    def start(df: DataFrame, path: str, name: str) -> StreamingQuery:
+        writer = (df.writeStream.format("parquet").option("path", path)
+                  .option("checkpointLocation", f"{checkpoint}/{name}").outputMode("append"))
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+    return start(good, table_path, "table"), start(bad, rejects_path, "rejects")
