@@ -121,3 +121,83 @@ def test_load_report_reconciles(spark, data_root):
     assert sum(r["valid_ads"] for r in rows) == len(valid)
     assert sum(r["rejected_ads"] for r in rows) + sum(r["unparsable_pages"] for r in rows) == len(rejected)
     assert sum(r["fetches"] for r in rows) >= sum(r["pages"] for r in rows)
+
+
+def _text(v):
+    if isinstance(v, str):
+        return v
+    return json.dumps(v)
+
+
+def python_features(catalog_pdf):
+    crawl = catalog_pdf[catalog_pdf.parent_id.isin([19, 3527])].drop_duplicates("id")
+    out = {}
+    for r in crawl.itertuples():
+        for f in r.rubric_features:
+            choices = {}
+            for c in f["feature_choices"]:
+                choices[c["key"]] = c["value"]  # a later duplicate key wins
+            out[(r.id, f["feature_name"])] = (f["feature_type"], choices)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_decoded_attributes_match_python(spark, data_root, folder):
+    data = f"{data_root}/{folder}"
+    pages, catalog = read_table(spark, data, "listing_pages"), read_table(spark, data, "rubric_catalog")
+    valid, _ = python_reading(spark, data)
+    best = {}
+    page_of = {r.page_id: r.page for r in pages.select("page_id", "page").toPandas().itertuples()}
+    for load, page_id, pos, a in valid:
+        if load != "full":
+            continue
+        key = (page_of[page_id], pos, page_id)
+        if a["id"] not in best or key > best[a["id"]][0]:
+            best[a["id"]] = (key, a)
+    features = python_features(catalog.toPandas())
+    want = set()
+    for ad_id, (_, a) in best.items():
+        for k, v in a["attrs"].items():
+            text = _text(v)
+            ftype, choices = features.get((a["rubric"], k), (None, {}))
+            value = choices.get(text) if ftype in ("Integer choices", "String choices") else text
+            want.add((ad_id, a["rubric"], k.replace("attrs__", "").replace("-", "_"), value))
+    checked = L.checked_ads(pages, catalog)
+    got = {tuple(r) for r in L.decoded_attributes_long(L.valid_ads(checked), L.stg_rubric_features(catalog)).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_latest_ad_per_id_matches_python(spark, data_root, folder):
+    data = f"{data_root}/{folder}"
+    pages_pdf = read_table(spark, data, "listing_pages").toPandas()
+    catalog_pdf = read_table(spark, data, "rubric_catalog").toPandas()
+    crawl = set(catalog_pdf[catalog_pdf.parent_id.isin([19, 3527])].id)
+    good = pages_pdf[(pages_pdf.status == 200) & pages_pdf.rubric_id.isin(crawl) & (pages_pdf.load == "full")]
+    good = good.sort_values(["fetched_at", "page_id"]).groupby(["load", "rubric_id", "page"]).tail(1)
+    best = {}
+    for p in good.itertuples():
+        try:
+            doc = json.loads(p.body)
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or not isinstance(doc.get("results"), list):
+            continue
+        for pos, a in enumerate(doc["results"]):
+            if not isinstance(a, dict) or not isinstance(a.get("id"), int) or isinstance(a.get("id"), bool):
+                continue
+            key = (p.page, pos, p.page_id)
+            if a["id"] not in best or key > best[a["id"]][0]:
+                hc = a.get("hit_count")
+                best[a["id"]] = (key, hc if isinstance(hc, int) and not isinstance(hc, bool) else None)
+    want = {(i, k[0], k[1], hc) for i, (k, hc) in best.items()}
+    got = {tuple(r) for r in L.latest_ad_per_id(read_table(spark, data, "listing_pages"),
+                                                read_table(spark, data, "rubric_catalog")).collect()}
+    assert got == want
+
+
+def test_rubric_features_match_python(spark, data_root):
+    catalog = read_table(spark, f"{data_root}/odd", "rubric_catalog")
+    want = {k: v[1] for k, v in python_features(catalog.toPandas()).items()}
+    got = {(r["rubric_id"], r["feature_name"]): r["feature_choices"] for r in L.stg_rubric_features(catalog).collect()}
+    assert got == want
