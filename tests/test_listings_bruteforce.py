@@ -201,3 +201,50 @@ def test_rubric_features_match_python(spark, data_root):
     want = {k: v[1] for k, v in python_features(catalog.toPandas()).items()}
     got = {(r["rubric_id"], r["feature_name"]): r["feature_choices"] for r in L.stg_rubric_features(catalog).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_price_and_popularity_matches_python(spark, data_root, folder):
+    data = f"{data_root}/{folder}"
+    t = {n: read_table(spark, data, n) for n in ("listing_pages", "rubric_catalog", "city_catalog", "district_catalog")}
+    valid, _ = python_reading(spark, data)
+    inc_ids = {a["id"] for load, _, _, a in valid if load == "incremental"}
+    current = [a for load, _, _, a in valid if load == "incremental" or a["id"] not in inc_ids]
+    users = {}
+    for load in ("full", "incremental"):
+        for ld, _, _, a in valid:
+            if ld == load:
+                u = a["user"]
+                users.setdefault(load, set()).add((u["id"], u["name"], u.get("phone"), u["joined"], u["has_email"],
+                                                   u["verified"], u.get("type_new")))
+    inc_users = {u[0] for u in users.get("incremental", set())}
+    core_users = list(users.get("incremental", set())) + [u for u in users.get("full", set()) if u[0] not in inc_users]
+    versions = Counter(u[0] for u in core_users)
+    cities = {r["id"]: r["name"] for r in t["city_catalog"].collect()}
+    districts = {r["id"] for r in t["district_catalog"].collect()}
+    cat = t["rubric_catalog"].toPandas()
+    rubrics = {r.id: r.path for r in cat[cat.parent_id.isin([19, 3527])].itertuples()}
+    groups = {}
+    for a in current:
+        district = a["city_districts"][0] if a["city_districts"] else None
+        if a["city"] not in cities or a["rubric"] not in rubrics or district not in districts:
+            continue
+        path = rubrics[a["rubric"]]
+        kind = "rent" if path.startswith("real-estate-to-rent") else "sale" if path.startswith("real-estate-for-sale") else "other"
+        for _ in range(versions.get(a["user"]["id"], 0)):
+            g = groups.setdefault((cities[a["city"]], kind), [0, [], 0])
+            g[0] += 1
+            g[1].append(float(a["price"]))
+            g[2] += a["hit_count"] if not isinstance(a["hit_count"], str) else int(a["hit_count"])
+    want = {k: (n, sum(p) / len(p), h) for k, (n, p, h) in groups.items()}
+    checked = L.checked_ads(t["listing_pages"], t["rubric_catalog"])
+    v = L.valid_ads(checked)
+    mart = L.analytic_advertisement(
+        L.core_advertisement(L.clean_advertisements(v)), L.stg_cities(t["city_catalog"]), L.stg_rubrics(t["rubric_catalog"]),
+        L.core_user(L.listing_users(v)), L.stg_districts(t["district_catalog"]))
+    got = {(r["city_name"], r["advertisement_type"]): (r["ads"], r["avg_price"], r["total_hits"])
+           for r in L.price_and_popularity(mart).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][0] == want[k][0] and got[k][2] == want[k][2]
+        assert got[k][1] == pytest.approx(want[k][1], rel=1e-9)
