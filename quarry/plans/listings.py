@@ -121,18 +121,28 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def page_elements(parsed: DataFrame) -> DataFrame:
-    """One row per element of each parsed page's results, with its 0-based position."""
-    # The outer form keeps the planner from re-deriving a filter that would parse each body twice.
+    """One row per element of each parsed page's results, with its 0-based position.
+
+    A page whose body has no results array stays as one row with a null position and its body in
+    ``page_body``, so the quarantine comes from the same pass; an empty results array gives no row.
+    """
     exploded = parsed.select(
-        "page_id", "load", "rubric_id", "page", F.posexplode_outer("results").alias("position", "element")
+        "page_id", "load", "rubric_id", "page",
+        F.when(F.col("results").isNull(), F.col("body")).alias("page_body"),
+        F.posexplode_outer("results").alias("position", "element"),
     )
-    return exploded.where(F.col("position").isNotNull())
+    # Filtering on generated columns keeps the planner from re-parsing bodies for an inferred filter.
+    return exploded.where(F.col("position").isNotNull() | F.col("page_body").isNotNull())
 
 
 # ---------------------------------------------------------------- validation
 
 def checked_ads(pages: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every element of every parsable crawl page, with its contract problems and typed fields."""
+    """Every element of every crawl page with its contract problems and typed fields.
+
+    Unparsable pages ride along as rows with a null position; they fail the check (no object), so valid
+    ads and the quarantine both come from this one pass.
+    """
     elements = page_elements(parse_pages(crawl_pages(pages, catalog)))
     return validate(elements, "element", ADVERTISEMENT, "problems", "ad")
 
@@ -153,20 +163,16 @@ def raw_advertisements(checked: DataFrame) -> DataFrame:
 
 def rejected_ad_records(pages: DataFrame, catalog: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     """Invalid ads (with their position) and crawl pages whose body has no results array (position null)."""
-    crawl = crawl_pages(pages, catalog)
-    parsed = parse_pages(crawl)
-    bad_pages = parsed.where(F.col("results").isNull()).select(
-        "page_id", "load", "rubric_id", "page", F.lit(None).cast("int").alias("position"),
-        F.col("body").alias("record"),
-        F.when(F.try_parse_json("body").isNull(), F.lit("body is not valid JSON"))
-        .otherwise(F.lit("body has no results array")).alias("reason"),
-    )
     checked = checked if checked is not None else checked_ads(pages, catalog)
-    bad_ads = filter_computed(checked, F.size("problems") > 0).select(
+    bad = filter_computed(checked, F.size("problems") > 0,
+                          ["page_id", "load", "rubric_id", "page", "position", "page_body", "element", "problems"])
+    page_reason = (F.when(F.try_parse_json("page_body").isNull(), F.lit("body is not valid JSON"))
+                   .otherwise(F.lit("body has no results array")))
+    return bad.select(
         "page_id", "load", "rubric_id", "page", F.col("position").cast("int").alias("position"),
-        F.to_json("element").alias("record"), F.array_join("problems", "; ").alias("reason"),
+        F.coalesce(F.col("page_body"), F.to_json("element")).alias("record"),
+        F.when(F.col("page_body").isNotNull(), page_reason).otherwise(F.array_join("problems", "; ")).alias("reason"),
     )
-    return bad_ads.unionByName(bad_pages)
 
 
 # ---------------------------------------------------------------- extracts of valid ads
@@ -440,7 +446,7 @@ def listing_load_report(pages: DataFrame, catalog: DataFrame, checked: DataFrame
         F.sum(F.coalesce(F.size("results"), F.lit(0))).cast("bigint").alias("ads"),
     )
     checked = checked if checked is not None else checked_ads(pages, catalog)
-    outcome = checked.groupBy("load", "rubric_id").agg(
+    outcome = checked.where(F.col("position").isNotNull()).groupBy("load", "rubric_id").agg(
         F.sum((F.size("problems") == 0).cast("bigint")).alias("valid_ads"),
         F.sum((F.size("problems") > 0).cast("bigint")).alias("rejected_ads"),
         F.count_distinct(F.when(F.size("problems") == 0, F.col("ad.id"))).alias("distinct_valid_ids"),
