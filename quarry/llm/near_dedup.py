@@ -128,7 +128,8 @@ def near_duplicates(docs: DataFrame, width: int = 2, percent: int = 80) -> DataF
     document without a near copy. Equal sets form one class first; only one document of a class is compared.
 
     Three rounds add links: each document's most promising hub, then one hub per bucket, then ``HUBS`` hubs
-    per bucket. From the second round on only documents not yet in one group are compared.
+    per bucket. From the second round on only documents not yet in one group are compared, and only the smaller group's
+    members look for a hub in the larger, so a lone hub isn't compared with a whole group.
     """
     docs = docs.select("doc_id", "text")
     sketches = stored(docs.mapInArrow(
@@ -148,18 +149,20 @@ def near_duplicates(docs: DataFrame, width: int = 2, percent: int = 80) -> DataF
         return (grouped.select("doc_id", "n_shingles", F.explode(hub_list).alias("h"))
                 .where((F.col("doc_id") != F.col("h.hub"))
                        & (100 * F.least("n_shingles", "h.m") >= percent * F.greatest("n_shingles", "h.m")))
-                .groupBy(F.greatest("doc_id", "h.hub").alias("a"), F.least("doc_id", "h.hub").alias("b"))
-                .agg(F.count(F.lit(1)).alias("shared")))
+                .groupBy(F.col("doc_id").alias("a"), F.col("h.hub").alias("b")).agg(F.count(F.lit(1)).alias("shared")))
 
     one_hub = F.array(F.array_min("hubs"))
     best = candidates(one_hub).groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
     links = stored(_confirmed(best, docs, width, percent), "near-links")
     components = stored(connected_components(links), "near-components")
     for hub_list in (one_hub, F.col("hubs")):
-        of = {side: components.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in"))
-              for side in ("a", "b")}
+        sized = components.join(components.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component")
+        of = {side: sized.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in"),
+                                 F.col("size").alias(f"{side}_size")) for side in ("a", "b")}
+        size = {side: F.coalesce(f"{side}_size", F.lit(1)) for side in ("a", "b")}
         open_pairs = (candidates(hub_list).join(of["a"], "a", "left").join(of["b"], "b", "left")
-                      .where(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")).select("a", "b"))
+                      .where((F.coalesce("a_in", "a") != F.coalesce("b_in", "b")) & (size["a"] <= size["b"]))
+                      .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
         found = _confirmed(open_pairs, docs, width, percent)
         known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
         components = stored(connected_components(known.union(found)), "near-components")
