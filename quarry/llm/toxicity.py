@@ -114,9 +114,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     """
     docs = docs.select("doc_id", "text")
     rank = F.xxhash64("doc_id")
-    labelled = stored(labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"),
-                                                              F.pmod(rank, F.lit(3)).alias("part"), rank.alias("rank")),
-                      "toxic-labels")
+    labelled = stored(labels.where("toxic IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi").select(
+        "doc_id", F.col("toxic").cast("int").alias("toxic"),
+        F.pmod(rank, F.lit(3)).alias("part"), rank.alias("rank")), "toxic-labels")
     parts = [labelled.where(F.col("part") == p).orderBy("rank").limit(max_labelled).select("doc_id", "toxic")
              for p in range(3)]
     share = {r["part"]: r["share"] for r in labelled.groupBy("part").agg(F.avg("toxic").alias("share")).collect()}
