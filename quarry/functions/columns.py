@@ -124,11 +124,12 @@ def duration_hours(start: str | Column, end: str | Column) -> Column:
 def parse_http_timestamp(c: str | Column) -> Column:
     """Parse ``Tue, 02 May 2023 21:19:35 GMT`` to an instant.
 
-    The weekday is ignored. Zone names (``GMT``, ``EEST``) and numeric offsets (``+0300``) are both
-    understood; text that matches neither gives null.
+    The weekday is ignored. Zone names (``GMT``) and numeric offsets (``+0300``) are both understood; ``EEST``
+    is UTC+3 on any date. Text that matches neither gives null.
     """
     c = as_column(c)
     body = F.trim(F.regexp_replace(c, r"^\s*[A-Za-z]{3},\s*", ""))
+    body = F.regexp_replace(body, r"\bEEST$", "+0300")
     return F.coalesce(
         F.try_to_timestamp(body, F.lit("d MMM yyyy HH:mm:ss z")),
         F.try_to_timestamp(body, F.lit("d MMM yyyy HH:mm:ss Z")),
@@ -171,3 +172,14 @@ def location_bucket(c: str | Column) -> Column:
         .when((c > 100) & (c <= 200), F.lit("London"))
         .otherwise(F.lit("Tokyo"))
     )
+
+
+def strict_json(text: str | Column) -> Column:
+    """The JSON value that ``text`` consists of; null if it is broken or anything but white space follows the value.
+
+    ``try_parse_json`` stops after the first value. As one element of an array with a marker behind it, the text
+    only parses to two elements when it is a single whole value.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(',"end of value"]')))
+    elements = F.try_variant_get(wrapped, "$", "array<variant>")
+    return F.when(F.size(elements) == 2, F.get(elements, F.lit(0)))

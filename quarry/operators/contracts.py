@@ -78,6 +78,12 @@ def _is_null(v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v)
 
 
+def _is_number(v: Column, kind: Column) -> Column:
+    """A JSON number, or text that is one; casts alone also take ``NaN`` and ``1.5d``."""
+    text = F.try_variant_get(v, "$", "string")
+    return (kind != "BOOLEAN") & ((kind != "STRING") | text.rlike(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"))
+
+
 def type_ok(v: Column, t: FieldType) -> Column:
     """True when the non-null JSON value ``v`` keeps type ``t``."""
     if isinstance(t, Record):
@@ -96,7 +102,7 @@ def type_ok(v: Column, t: FieldType) -> Column:
     if t == "long":
         return (_kind(v) != "BOOLEAN") & F.try_variant_get(v, "$", "bigint").isNotNull()
     if t == "double":
-        return (_kind(v) != "BOOLEAN") & F.try_variant_get(v, "$", "double").isNotNull()
+        return _is_number(v, _kind(v)) & F.try_variant_get(v, "$", "double").isNotNull()
     if t == "map":
         return as_object(v).isNotNull()
     raise ValueError(f"unknown contract type {t!r}")
@@ -223,7 +229,7 @@ def _typed_ok(k: Column, v: Column, x: Column, t: FieldType) -> Column:
     if t == "boolean":
         return k == "BOOLEAN"
     if t in ("long", "double"):
-        return (k != "BOOLEAN") & v.isNotNull()
+        return _is_number(x, k) & v.isNotNull()
     if t == "map":
         return k.startswith("OBJECT")
     return F.coalesce(type_ok(x, t), F.lit(False))

@@ -1,9 +1,8 @@
 """Exact order statistics without gathering a column into one task.
 
 ``percentile`` keeps every value of a group in one buffer; on a global aggregate that is the whole column
-in one task. Here an approximate quantile sketch (distributed, bounded memory) brackets the wanted ranks,
-exact counts confirm the bracket, and only the values inside it — a number bounded by ``max_bracket`` —
-are ranked exactly. The bracket is narrowed until it is small enough.
+in one task. Here a quantile sketch brackets the wanted ranks until few distinct values are left inside. Those are
+counted, not collected row by row, so any number of equal values is one of them.
 """
 
 from __future__ import annotations
@@ -12,35 +11,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def exact_median(df: DataFrame, col: str, accuracy: int = 100_000, max_bracket: int = 200_000) -> float | None:
-    """Median of the non-null values of ``col`` (mean of the two middle values for an even count)."""
+def exact_median(df: DataFrame, col: str, accuracy: int = 10_000, max_distinct: int = 100_000) -> float | None:
+    """Median of the non-null values of ``col`` (mean of the two middle values for an even count).
+
+    At most ``max_distinct`` counted values reach the driver; that bounds its memory, not the input.
+    """
     values = df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
     n = values.count()
     if n == 0:
         return None
-    k_lo, k_hi = (n - 1) // 2, n // 2  # 0-based ranks of the middle value(s)
-    lo, hi = None, None  # current bracket, inclusive; None means unbounded
-    below = 0  # values strictly below ``lo``
-    for _ in range(8):
-        inside = values
-        if lo is not None:
-            inside = inside.where(F.col("x") >= lo)
-        if hi is not None:
-            inside = inside.where(F.col("x") <= hi)
-        m = inside.count()
-        if m <= max_bracket:
-            ranked = inside.orderBy("x").limit(k_hi - below + 1).collect()
-            xs = [r["x"] for r in ranked]
-            return (xs[k_lo - below] + xs[k_hi - below]) / 2.0
-        # Narrow the bracket around the wanted ranks with a quantile sketch of the bracket's values.
-        margin = 4.0 / accuracy
-        q_lo = max(0.0, (k_lo - below) / m - margin)
-        q_hi = min(1.0, (k_hi - below + 1) / m + margin)
-        new_lo, new_hi = inside.agg(F.percentile_approx("x", [q_lo, q_hi], accuracy).alias("q")).first()["q"]
-        new_below = below + inside.where(F.col("x") < new_lo).count()
-        within = inside.where((F.col("x") >= new_lo) & (F.col("x") <= new_hi)).count()
-        if new_below <= k_lo and new_below + within > k_hi:
-            lo, hi, below = new_lo, new_hi, new_below
+    ranks = (n - 1) // 2, n // 2  # 0-based ranks of the middle values
+    inside, below = values, 0  # values in the bracket, and how many are smaller than all of them
+    while True:
+        counted = inside.groupBy("x").count()
+        if counted.limit(max_distinct + 1).count() <= max_distinct:
+            break
+        size = inside.count()
+        shares = [max(0.0, (ranks[0] - below) / size - 2 / accuracy), min(1.0, (ranks[1] - below + 1) / size + 2 / accuracy)]
+        low, high = inside.agg(F.percentile_approx("x", shares, accuracy).alias("q")).first()["q"]
+        narrowed = inside.where(F.col("x").between(low, high))
+        smaller = below + inside.where(F.col("x") < low).count()
+        if smaller <= ranks[0] and ranks[1] < smaller + narrowed.count():
+            inside, below = narrowed, smaller
         else:
-            accuracy *= 10  # the sketch missed: sharpen it and try again
-    raise RuntimeError("median bracket did not converge")
+            accuracy *= 10  # the sketch missed a middle value: sharpen it
+    middle, seen = [], below
+    for row in sorted(counted.collect()):
+        middle += [row["x"]] * sum(seen <= r < seen + row["count"] for r in ranks)
+        seen += row["count"]
+    return sum(middle) / 2.0

@@ -21,6 +21,7 @@ from quarry.functions.columns import (
     entries_to_map,
     first_or_null,
     parse_date_text,
+    strict_json,
     parse_http_timestamp,
 )
 from quarry.operators.contracts import as_object, validate
@@ -116,7 +117,7 @@ def crawl_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Parse each body once; ``results`` is the page's array of elements, null when the body has none."""
-    parsed = pages.withColumn("__doc", F.try_parse_json("body"))
+    parsed = pages.withColumn("__doc", strict_json("body"))
     return parsed.withColumn("results", F.try_variant_get(F.col("__doc"), "$.results", "array<variant>")).drop("__doc")
 
 
@@ -315,18 +316,20 @@ def latest_ad_per_id(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     return _highest_record_per_id(ided, "advertisement_id").drop("page_id")
 
 
-def decoded_attributes_long(ads: DataFrame, features: DataFrame) -> DataFrame:
+def decoded_attributes_long(ads: DataFrame, features: DataFrame, keep_bare: bool = False) -> DataFrame:
     """Per full-load ad (its last record), one row per attribute with choice codes replaced by labels.
 
     The feature table is a catalogue (rubrics x features), broadcast after a size check; codes are looked
-    up in the feature's choice map, so an unknown code gives null and non-choice types pass through.
+    up in the feature's choice map, so an unknown code gives null and non-choice types pass through. With
+    ``keep_bare`` an ad without attributes has one row, with a null attribute.
     """
     full = ads.where(F.col("load") == FULL).select(
         F.col("id").alias("advertisement_id"), F.col("rubric").alias("rubric_id"), "page", "position", "page_id",
         "attrs",
     )
     last = _highest_record_per_id(full, "advertisement_id").drop("page_id")
-    entries = last.select("advertisement_id", "rubric_id", F.explode("attrs").alias("raw_name", "raw_value"))
+    entries = last.select("advertisement_id", "rubric_id", (F.explode_outer if keep_bare else F.explode)("attrs")
+                          .alias("raw_name", "raw_value"))
     f = sized_broadcast(
         features.select("rubric_id", F.col("feature_name").alias("raw_name"), "feature_type", "feature_choices")
     )

@@ -27,7 +27,8 @@ STAGED = ("advertisement", "user", "image", "image_link")
 
 
 def _write(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    writer = df.write.mode("overwrite")
+    # Static: a refresh replaces the whole layer, also the partitions that it no longer has.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -94,7 +95,8 @@ def rebuild_core_and_mart(spark: SparkSession, root: str) -> None:
     staged = mart.withColumn("created_day", F.to_date("created_time")).hint("rebalance", "created_day")
     (
         staged.sortWithinPartitions("created_day", "city_name", "rubric_name")
-        .write.mode("overwrite").partitionBy("created_day").parquet(f"{root}/analytic/advertisement")
+        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("created_day")
+        .parquet(f"{root}/analytic/advertisement")
     )
 
 

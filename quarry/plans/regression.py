@@ -12,8 +12,10 @@ with the training mean label as baseline, baseline plus attributions equals the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -85,6 +87,22 @@ def training_rows(df: DataFrame, spec: RegressionSpec) -> DataFrame:
     return df.where(F.col(spec.label).isNotNull())
 
 
+def _independent(encoded: DataFrame, indicators: Sequence[str]) -> list[str]:
+    """The indicators that an intercept and those before them don't already determine.
+
+    With dependent ones (each island has one species, say) the normal equations have no single solution. Their matrix
+    of products has a row per category, however many rows were measured.
+    """
+    columns = [F.lit(1.0), *map(F.col, indicators)]
+    sums = encoded.agg(*(F.sum(a * b) for a in columns for b in columns)).first()
+    products = np.array([x or 0.0 for x in sums]).reshape(len(columns), len(columns))
+    kept = [0]
+    for i in range(1, len(columns)):
+        if np.linalg.matrix_rank(products[np.ix_([*kept, i], [*kept, i])]) > len(kept):
+            kept.append(i)
+    return [indicators[i - 1] for i in kept[1:]]
+
+
 def fit(df: DataFrame, spec: RegressionSpec = BODY_MASS) -> PipelineModel:
     """Fit the model on the rows with a label. Category lists are read from a distinct aggregate."""
     train = training_rows(df, spec)
@@ -98,10 +116,12 @@ def fit(df: DataFrame, spec: RegressionSpec = BODY_MASS) -> PipelineModel:
         categories[f] = [r["value"] for r in sorted(rows, key=lambda r: (-r["count"], r["value"] is None, r["value"] or ""))]
     enc = Encoding(categories)
     imputed = [f"__{c}__imputed" for c in spec.numeric_features]
+    encode = SQLTransformer(statement=enc.statement())
+    indicators = _independent(encode.transform(train), [n for n, _, _ in enc.indicators()])
     stages = [
-        SQLTransformer(statement=enc.statement()),
+        encode,
         Imputer(inputCols=list(spec.numeric_features), outputCols=imputed, strategy="mean"),
-        VectorAssembler(inputCols=[n for n, _, _ in enc.indicators()] + imputed, outputCol="__features",
+        VectorAssembler(inputCols=indicators + imputed, outputCol="__features",
                         handleInvalid="keep"),
         LinearRegression(featuresCol="__features", labelCol=spec.label, predictionCol="__prediction",
                          solver="normal", regParam=0.0, elasticNetParam=0.0, fitIntercept=True,

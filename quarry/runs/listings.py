@@ -156,7 +156,9 @@ def advertisement_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     The column list is the distinct attribute names seen, gathered from a distinct aggregate (its size is
     the number of attribute names, not of ads).
     """
-    decoded = decoded_attributes_long(spark, data_dir)
+    features = L.stg_rubric_features(_catalog(spark, data_dir))
+    decoded = _table(spark, L.decoded_attributes_long(_valid(spark, data_dir), features, keep_bare=True),
+                     "ad_attributes")  # read twice: for the names and for the values
     names = sorted(r["attribute"] for r in decoded.select("attribute").distinct().collect() if r["attribute"])
     wide = L.advertisement_attributes(decoded, names)
     path = run_folder(spark, "advertisement_attributes")

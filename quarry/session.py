@@ -1,14 +1,13 @@
 """Session defaults and the shared output folder.
 
 Jobs that write (landed files, tables, checkpoints) put their output under a folder taken from the
-session: ``spark.checkpoint.dir`` names the shared, cluster-visible folder. A caller that runs without
-one (a laptop, a test) sets it first with :func:`ensure_output_root`.
+session: ``spark.checkpoint.dir`` names the shared, cluster-visible folder. Without it they use the session's
+table warehouse.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql import SparkSession
 OUTPUT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "quarry") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 200, app_name: str = "quarry") -> SparkSession:
     """A session with the settings every job here assumes: UTC, adaptive execution, skew-join splitting."""
     spark = (
         SparkSession.builder.master(master)
@@ -58,15 +57,6 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_output_root(spark: SparkSession) -> str:
-    """Use the session's shared folder, or create a private one when the session has none (local runs)."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get(OUTPUT_CONF, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="quarry-")
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of one job under the shared output folder."""
     return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+CSV_NULL = r"\N"  # how written CSV files mark null, so that empty text stays empty
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One Parquet table of a data folder laid out as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -45,10 +48,11 @@ def scan_csv_strings(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def scan_csv_typed(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
-    """Headed CSV under a declared schema, bound by position; timestamps keep microseconds."""
+    """Headed CSV under a declared schema, bound by position; timestamps keep microseconds, and an empty field is null."""
     return (
         spark.read.schema(schema)
         .option("header", "true")
+        .option("nullValue", CSV_NULL)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .csv(path)

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sources.files import CSV_NULL
+
 log = logging.getLogger(__name__)
 
 # CSV keeps full microsecond precision; Spark's default writes milliseconds only.
@@ -27,11 +29,14 @@ def sink_parquet(df: DataFrame, path: str, compression: str = "snappy", partitio
 
 
 def sink_csv_gzip(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Headed gzip CSV; timestamps written with microseconds."""
+    """Headed gzip CSV that reads back unchanged: microseconds, outer spaces, and null apart from empty text."""
     writer = (
         df.write.mode("overwrite")
         .option("header", "true")
         .option("compression", "gzip")
+        .option("nullValue", CSV_NULL)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     )

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.functions.columns import strict_json
+
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
 # The five fields of a sign-up record and their types.
@@ -32,7 +34,7 @@ def payload(value: Column) -> Column:
 
 
 def _object(value: Column) -> Column:
-    return F.try_variant_get(F.try_parse_json(payload(value)), "$", "map<string,variant>")
+    return F.try_variant_get(strict_json(payload(value)), "$", "map<string,variant>")
 
 
 def _text(x: Column) -> Column:
@@ -79,7 +81,7 @@ def with_metadata(messages: DataFrame) -> DataFrame:
     text = payload(F.col("value"))
     return messages.select(
         text.alias("payload"),
-        F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(F.try_parse_json(text).isNotNull())
+        F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(strict_json(text).isNotNull())
         .alias("is_json"),
         F.struct(
             F.col("topic"), F.col("partition"), F.col("offset"),

@@ -119,7 +119,7 @@ def test_exact_median_against_numpy(spark):
     for n in (1, 2, 7, 1000, 1001):
         xs = [random.uniform(-5, 5) for _ in range(n)] + [None]
         df = spark.createDataFrame([(x,) for x in xs], "x double")
-        assert abs(exact_median(df, "x", max_bracket=50) - float(np.median([x for x in xs if x is not None]))) < 1e-12
+        assert abs(exact_median(df, "x", max_distinct=50) - float(np.median([x for x in xs if x is not None]))) < 1e-12
     assert exact_median(spark.createDataFrame([(None,)], "x double"), "x") is None
 
 

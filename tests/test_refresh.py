@@ -34,3 +34,19 @@ def test_full_refresh_alone_builds_a_mart(spark, data_root, tmp_path):
     refresh.refresh_listings(spark, root, "masterdata", *t)
     counts = {r["table"]: r["rows"] for r in refresh.refresh_listings(spark, root, "full", *t).collect()}
     assert counts["advertisement"] > 0
+
+
+def test_second_full_crawl_replaces_the_first(spark, data_root, tmp_path):
+    data = f"{data_root}/sf0.001"
+    pages, *catalogs = [read_table(spark, data, n)
+                        for n in ("listing_pages", "rubric_catalog", "city_catalog", "district_catalog")]
+    root = str(tmp_path / "listings")
+    refresh.refresh_listings(spark, root, "masterdata", pages, *catalogs)
+    refresh.refresh_listings(spark, root, "full", pages, *catalogs)
+    raw = spark.read.parquet(f"{root}/raw/full/ads")
+    rubric = raw.groupBy("rubric").count().orderBy("count").first()["rubric"]
+    before = spark.read.parquet(f"{root}/analytic/advertisement").count()
+    refresh.refresh_listings(spark, root, "full", pages.where(f"rubric_id = {rubric}"), *catalogs)
+    left = {r["rubric"] for r in spark.read.parquet(f"{root}/raw/full/ads").select("rubric").distinct().collect()}
+    assert left == {rubric}
+    assert spark.read.parquet(f"{root}/analytic/advertisement").count() < before
