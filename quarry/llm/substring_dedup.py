@@ -122,22 +122,24 @@ def _passage_texts(window: int):
             for part in blocks(batch):
                 words = split_words(part["text"])
                 data = words.data.tobytes()
+                first = np.arange(max(0, len(words.hash) - window + 1))
+                content = sequence_hash(words.hash, first, first + window).view(np.int64)
+                at, to = words.start.tolist(), words.end.tolist()
                 docs, shards, starts, texts = [], [], [], []
                 found = part["passages"].to_pylist()
                 for t, (doc_id, passages) in enumerate(zip(part["doc_id"].to_pylist(), found)):
-                    base = words.bounds[t]
+                    base = int(words.bounds[t])
                     for p in passages:
                         pieces = [(p["start"], p["size"], p["anchor"])]
                         if p["crowded"]:
-                            at = base + p["start"] + np.arange(p["size"])
-                            keys = sequence_hash(words.hash, at, at + window).view(np.int64).tolist()
+                            keys = content[base + p["start"]:base + p["start"] + p["size"]].tolist()
                             pieces = [(p["start"] + k, 1, key) for k, key in enumerate(keys)]
                         for start, size, shard in pieces:
                             i, j = base + start, base + start + size + window - 2
                             docs.append(doc_id)
                             shards.append(shard)
                             starts.append(start)
-                            texts.append(b" ".join(data[words.start[i]:words.end[j]].split()))
+                            texts.append(b" ".join(data[at[i]:to[j]].split()))
                 yield pa.record_batch([pa.array(docs, pa.int64()), pa.array(shards, pa.int64()),
                                        pa.array(starts, pa.int32()), pa.array(texts, pa.binary())],
                                       ["doc_id", "shard", "start", "words"])
@@ -208,9 +210,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     ``docs`` needs ``doc_id`` (unique, its order is the corpus order) and ``text``; other columns are ignored.
     Returns ``doc_id``, ``n_words``, ``n_removed``, ``removed`` (maximal spans of word positions, end exclusive)
     and ``kept_text`` (the words left, joined by one space). Words are runs of anything but ASCII white space.
-    A null or empty text has no words; texts shorter than the window are kept whole.
+    A null or empty text has no words; texts shorter than the window are kept whole. Rows without an id are left out.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")  # so that both joins share one shuffle of texts
     passages = docs.mapInArrow(_anchor_rows(window), "doc_id long, anchor long, start int, size int")
     repeated = (passages.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
                 .select("anchor", (F.col("n") > CROWDED).alias("crowded")))
