@@ -1,8 +1,8 @@
 """Count tokens without encoding documents: each distinct pre-token is encoded once for the whole corpus.
 
 Documents are split into pre-tokens and their frequencies. Distinct pre-tokens form a vocabulary table with the number
-of pieces of each. Frequent ones are joined by broadcast, which settles most of a text where it is; the rest is
-shuffled. A document's count is the sum of frequency times pieces.
+of pieces of each. Every task looks up the frequent ones where the document is; only the rest is joined by shuffle. A
+document's count is the sum of frequency times pieces.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from tokenizers import Tokenizer
 from quarry.llm.tables import stored
 from quarry.llm.words import blocks
 
-FREQUENT = 200_000  # pre-tokens broadcast with their piece counts, about 8 MB
+FREQUENT, SHORT = 200_000, 32  # pre-tokens that every task holds, at most, and their greatest length in bytes
 # How byte-level BPE splits a text: contractions, letters, digits, other marks, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -54,8 +56,9 @@ def _pretokens(tokenizer: str, special: list[str]):
                 lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values) for values in (
                     pa.array(list(chain.from_iterable(found)), pa.string()),
                     pa.array(list(chain.from_iterable(f.values() for f in found)), pa.int32()))]
-                yield pa.record_batch([part["doc_id"], pa.array(encoded, pa.int64()), *lists],
-                                      ["doc_id", "encoded", "pretokens", "times"])
+                size = pc.binary_length(part["text"]).fill_null(0).cast(pa.int64())
+                yield pa.record_batch([part["doc_id"], size, pa.array(encoded, pa.int64()), *lists],
+                                      ["doc_id", "n_bytes", "encoded", "pretokens", "times"])
     return split
 
 
@@ -69,6 +72,31 @@ def _piece_counter(tokenizer: str):
     return count
 
 
+def _summed(frequent: pa.Table):
+    """Pieces of each document's frequent pre-tokens, and the pre-tokens that are left to join."""
+    pretokens = frequent["pretoken"].combine_chunks()
+    pieces = np.append(frequent["pieces"].to_numpy(), 0).astype(np.int64)  # the last one is for those not found
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, times = batch["pretokens"].flatten(), batch["times"].flatten()
+            ends = np.append(0, np.cumsum(pc.list_value_length(batch["pretokens"]).to_numpy()))
+            at = pc.index_in(found, value_set=pretokens)
+            rest = at.is_null()
+            sums = np.append(0, np.cumsum(pieces[at.fill_null(-1).to_numpy()] * times.to_numpy()))
+            left = np.append(0, np.cumsum(rest.to_numpy(zero_copy_only=False)))[ends].astype(np.int32)
+            lists = [pa.ListArray.from_arrays(left, values.filter(rest)) for values in (found, times)]
+            tokens = batch["encoded"].to_numpy() + np.diff(sums[ends])
+            yield pa.record_batch([batch["doc_id"], batch["n_bytes"], pa.array(tokens.astype(np.int64)), *lists],
+                                  ["doc_id", "n_bytes", "summed", "pretokens", "times"])
+    return rows
+
+
+def _exploded(docs: DataFrame, *keep: str) -> DataFrame:
+    return docs.select(*keep, F.explode(F.arrays_zip("pretokens", "times")).alias("p")).select(
+        *keep, F.col("p.pretokens").alias("pretoken"), F.col("p.times").alias("times"))
+
+
 def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id, n_bytes, n_tokens`` for whole texts, as the tokenizer itself would count them.
 
@@ -80,19 +108,15 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     if (split.get("type"), split.get("add_prefix_space"), settings["normalizer"]) != ("ByteLevel", False, None):
         raise ValueError("pre-tokens are only known for byte-level BPE without a normalizer or a prefix space")
     special = [t["content"] for t in settings["added_tokens"]]
+    lists = "pretokens array<string>, times array<int>"
     found = stored(docs.select("doc_id", "text").mapInArrow(
-        _pretokens(tokenizer, special), "doc_id long, encoded long, pretokens array<string>, times array<int>"),
-        "pretokens")
-    rows = found.select("doc_id", F.explode_outer(F.arrays_zip("pretokens", "times")).alias("p")).select(
-        "doc_id", F.col("p.pretokens").alias("pretoken"), F.col("p.times").alias("times")).where("times > 0")
-    vocabulary = stored(rows.groupBy("pretoken").agg(F.sum("times").alias("n")).mapInArrow(
+        _pretokens(tokenizer, special), f"doc_id long, n_bytes long, encoded long, {lists}"), "pretokens")
+    vocabulary = stored(_exploded(found).groupBy("pretoken").agg(F.sum("times").alias("n")).mapInArrow(
         _piece_counter(tokenizer), "pretoken string, n long, pieces int"), "pretoken-pieces")
-    frequent = vocabulary.orderBy(F.desc("n"), "pretoken").limit(FREQUENT).select("pretoken", "pieces")
-    known = rows.join(F.broadcast(stored(frequent, "frequent-pretokens")), "pretoken", "left")
-    settled = known.groupBy("doc_id").agg(F.sum(F.col("times") * F.col("pieces")).alias("k"))
-    rare = (known.where("pieces IS NULL").drop("pieces").join(vocabulary.select("pretoken", "pieces"), "pretoken")
-            .groupBy("doc_id").agg(F.sum(F.col("times") * F.col("pieces")).alias("k")))
-    whole = found.select("doc_id", F.col("encoded").alias("k"))
-    tokens = whole.union(settled).union(rare).groupBy("doc_id").agg(F.coalesce(F.sum("k"), F.lit(0)).alias("n_tokens"))
-    sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    return sizes.join(tokens, "doc_id")
+    frequent = (vocabulary.where(F.octet_length("pretoken") <= SHORT).orderBy(F.desc("n"), "pretoken").limit(FREQUENT)
+                .select("pretoken", "pieces").toArrow())
+    summed = stored(found.mapInArrow(_summed(frequent), f"doc_id long, n_bytes long, summed long, {lists}"), "token-sums")
+    rare = (_exploded(summed, "doc_id").join(vocabulary.select("pretoken", "pieces"), "pretoken")
+            .groupBy("doc_id").agg(F.sum(F.col("times") * F.col("pieces")).alias("rare")))
+    return summed.select("doc_id", "n_bytes", "summed").join(rare, "doc_id", "left").select(
+        "doc_id", "n_bytes", (F.col("summed") + F.coalesce("rare", F.lit(0))).alias("n_tokens"))
