@@ -212,13 +212,16 @@ CLEAN_AD_COLUMNS = [
 
 
 def clean_advertisements(ads: DataFrame) -> DataFrame:
-    """Valid ads with ids renamed, user and first district as keys, nested users/images/districts dropped."""
+    """Valid ads with ids renamed, user and first district as keys, nested users/images/districts dropped.
+
+    Fields that ``ads`` was trimmed of stay out of the result.
+    """
     renamed = ads.select(
         "*",
         F.col("id").alias("advertisement_id"), F.col("rubric").alias("rubric_id"), F.col("city").alias("city_id"),
         F.col("user.id").alias("user_id"), first_or_null("city_districts").alias("district_id"),
     )
-    return renamed.select("load", *CLEAN_AD_COLUMNS, "attrs")
+    return renamed.select("load", *[c for c in [*CLEAN_AD_COLUMNS, "attrs"] if c in renamed.columns])
 
 
 # ---------------------------------------------------------------- overlay of the increment on the snapshot
@@ -260,6 +263,11 @@ MART_COLUMNS = [
     "rubric_url", "user_id", "user_name", "user_registration_date",
 ]
 
+# Fields of an ad from which the mart is made.
+MART_FIELDS = [
+    "id", "rubric", "city", "user", "city_districts", "title", "description", "price", "hit_count", "created_dt", "raise_dt",
+]
+
 
 def analytic_advertisement(
     core_ads: DataFrame, cities: DataFrame, rubrics: DataFrame, users: DataFrame, districts: DataFrame
@@ -461,3 +469,20 @@ def listing_load_report(pages: DataFrame, catalog: DataFrame, checked: DataFrame
         .select("load", "rubric_id", "fetches", "failed_fetches", "pages", "unparsable_pages", "ads",
                 "valid_ads", "rejected_ads", "distinct_valid_ids")
     )
+
+
+# ---------------------------------------------------------------- price changes
+
+PRICE_FIELDS = ["id", "rubric", "city", "title", "price", "page", "position", "page_id"]
+
+
+def listing_price_changes(ads: DataFrame) -> DataFrame:
+    """Ads whose price differs between the full and the incremental crawl, each by its last record of either."""
+    def last(load: str) -> DataFrame:
+        return _highest_record_per_id(ads.where(F.col("load") == load).select(*PRICE_FIELDS), "id")
+
+    old = last(FULL).select("id", F.col("price").alias("old_price"))
+    return last(INCREMENTAL).join(old, "id").where(F.col("price") != F.col("old_price")).select(
+        F.col("id").alias("advertisement_id"), F.col("rubric").alias("rubric_id"), F.col("city").alias("city_id"), "title",
+        "old_price", F.col("price").alias("new_price"),
+        F.try_divide(100 * (F.col("price") - F.col("old_price")), F.col("old_price")).alias("change_percent"))

@@ -191,6 +191,19 @@ def largest_tip_from_zone(trips: DataFrame, zones: DataFrame, zone: str) -> Data
     )
 
 
+REVENUE = ["fare_amount", "tip_amount", "tolls_amount", "congestion_surcharge", "total_amount"]
+
+
+def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
+    """Trips, revenue and averages per service, pickup month and pickup zone; refunds subtract."""
+    keys = ["service_type", truncate_month("pickup_datetime").alias("month_start"), "pickup_location_id", "pickup_zone",
+            "pickup_borough"]
+    return fact.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("trips"), *[F.sum(c).cast(MONEY).alias(c) for c in REVENUE],
+        F.avg("passenger_count").alias("avg_passenger_count"),
+        F.avg(F.col("trip_distance").cast("double")).alias("avg_trip_distance"))
+
+
 # ---------------------------------------------------------------- for-hire reports
 
 def months_loaded(fhv: DataFrame, ts: str = "pickup_datetime") -> DataFrame:

@@ -24,22 +24,22 @@ def _catalog(spark, d):
     return _t(spark, d, "rubric_catalog")
 
 
-def _checked(spark, d):
-    return L.checked_ads(_pages(spark, d), _catalog(spark, d))
+def _valid(spark: SparkSession, d: str, load: str | None = None) -> DataFrame:
+    """Validated ads of both loads, or of one; pages of the other are not parsed."""
+    pages = _pages(spark, d)
+    return L.valid_ads(L.checked_ads(pages if load is None else pages.where(F.col("load") == load), _catalog(spark, d)))
 
 
-def _valid(spark, d):
-    return L.valid_ads(_checked(spark, d))
-
-
-def _valid_landed(spark: SparkSession, d: str) -> DataFrame:
+def _valid_landed(spark: SparkSession, d: str, *fields: str) -> DataFrame:
     """Validated ads written once to the shared folder and read back, for jobs that use them several times.
 
     The overlay and the mart read the ads in several branches; landing them once keeps the parse and the
-    contract check to a single pass and cuts the lineage a lost executor would otherwise replay.
+    contract check to a single pass and cuts the lineage a lost executor would otherwise replay. With ``fields``
+    only those are landed.
     """
     path = run_folder(spark, "valid_ads")
-    _valid(spark, d).write.mode("overwrite").partitionBy("load").parquet(path)
+    ads = _valid(spark, d)
+    (ads.select("load", *fields) if fields else ads).write.mode("overwrite").partitionBy("load").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -73,7 +73,7 @@ def land_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the latest successful reply of each page as raw text, one folder per load and rubric."""
     path = run_folder(spark, "land_listing_pages")
     landed = L.land_listing_pages(_pages(spark, data_dir))
-    landed.write.mode("overwrite").partitionBy("load", "rubric_id").parquet(path)
+    landed.hint("rebalance", "load", "rubric_id").write.mode("overwrite").partitionBy("load", "rubric_id").parquet(path)
     return spark.read.parquet(path).select("load", "rubric_id", "page", "fetched_at", "body")
 
 
@@ -87,7 +87,8 @@ def raw_advertisements(spark: SparkSession, data_dir: str) -> DataFrame:
     # Both outputs come from one contract check; the cache keeps its lineage, so lost blocks are recomputed.
     checked = L.checked_ads(pages, catalog).persist(StorageLevel.MEMORY_AND_DISK)
     ads = L.raw_advertisements(checked)
-    ads.withColumn("rubric_part", F.col("rubric")).write.mode("overwrite").partitionBy("load", "rubric_part").parquet(f"{path}/ads")
+    (ads.withColumn("rubric_part", F.col("rubric")).hint("rebalance", "load", "rubric_part")
+     .write.mode("overwrite").partitionBy("load", "rubric_part").parquet(f"{path}/ads"))
     L.rejected_ad_records(pages, catalog, checked).write.mode("overwrite").parquet(f"{path}/rejects")
     checked.unpersist()
     return spark.read.parquet(f"{path}/ads").select(*ads.columns)
@@ -132,11 +133,11 @@ def core_advertisement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def core_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _table(spark, L.core_user(L.listing_users(_valid_landed(spark, data_dir))), "core_user")
+    return _table(spark, L.core_user(L.listing_users(_valid_landed(spark, data_dir, "user"))), "core_user")
 
 
 def core_image(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _table(spark, L.core_image(L.listing_images(_valid_landed(spark, data_dir))), "core_image")
+    return _table(spark, L.core_image(L.listing_images(_valid_landed(spark, data_dir, "images"))), "core_image")
 
 
 def core_image_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +148,7 @@ def core_image_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decoded_attributes_long(spark: SparkSession, data_dir: str) -> DataFrame:
     features = L.stg_rubric_features(_catalog(spark, data_dir))
-    return L.decoded_attributes_long(_valid(spark, data_dir), features)
+    return L.decoded_attributes_long(_valid(spark, data_dir, L.FULL), features)
 
 
 def advertisement_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,19 +158,20 @@ def advertisement_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     the number of attribute names, not of ads).
     """
     features = L.stg_rubric_features(_catalog(spark, data_dir))
-    decoded = _table(spark, L.decoded_attributes_long(_valid(spark, data_dir), features, keep_bare=True),
+    decoded = _table(spark, L.decoded_attributes_long(_valid(spark, data_dir, L.FULL), features, keep_bare=True),
                      "ad_attributes")  # read twice: for the names and for the values
     names = sorted(r["attribute"] for r in decoded.select("attribute").distinct().collect() if r["attribute"])
     wide = L.advertisement_attributes(decoded, names)
     path = run_folder(spark, "advertisement_attributes")
-    wide.withColumn("rubric_part", F.col("rubric_id")).write.mode("overwrite").partitionBy("rubric_part").parquet(path)
+    (wide.withColumn("rubric_part", F.col("rubric_id")).hint("rebalance", "rubric_part")
+     .write.mode("overwrite").partitionBy("rubric_part").parquet(path))
     return spark.read.parquet(path).select(*wide.columns)
 
 
 # ---------------------------------------------------------------- mart
 
 def _mart_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = _valid_landed(spark, data_dir)
+    valid = _valid_landed(spark, data_dir, *L.MART_FIELDS)
     core_ads = L.core_advertisement(L.clean_advertisements(valid))
     users = L.core_user(L.listing_users(valid))
     catalog = _catalog(spark, data_dir)
@@ -193,6 +195,11 @@ def price_and_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.price_and_popularity(_mart_plan(spark, data_dir))
 
 
+def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ads that became dearer or cheaper since the full crawl, with both prices."""
+    return L.listing_price_changes(_valid_landed(spark, data_dir, *L.PRICE_FIELDS))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
 
 STG_RUBRICS_SQL = """

@@ -9,7 +9,7 @@ from quarry.functions.columns import SURROGATE_NULL
 from quarry.plans import loads, trips
 from quarry.session import run_folder
 from quarry.sources.files import read_table
-from quarry.sources.sinks import materialize_table, sink_day_partitioned, sink_repartitioned
+from quarry.sources.sinks import materialize_table, register_view, sink_day_partitioned, sink_repartitioned
 
 # Report parameters.
 PERIOD = ("2019-01-01", "2020-12-31")
@@ -107,6 +107,14 @@ def busiest_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.busiest_months(_fact_fhv_plan(spark, data_dir), *PERIOD)
 
 
+def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per service and pickup zone. SQL can query the staged trips as views of their names."""
+    green = register_view(stg_green_trips(spark, data_dir), "stg_green_trips")
+    yellow = register_view(stg_yellow_trips(spark, data_dir), "stg_yellow_trips")
+    dim = trips.dim_zones(_t(spark, data_dir, "taxi_zones"))
+    return trips.monthly_zone_revenue(trips.fact_trips(green, yellow, dim))
+
+
 # ---------------------------------------------------------------- for-hire reports
 
 def months_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,6 +394,14 @@ JOIN {_KNOWN_ZONES} pz ON t.pickup_location_id = pz.locationid
 JOIN {_KNOWN_ZONES} dz ON t.dropoff_location_id = dz.locationid
 """
 
+MONTHLY_ZONE_REVENUE_SQL = f"""
+SELECT service_type, CAST(date_trunc('month', timezone('UTC', pickup_datetime)) AS DATE) AS month_start,
+       pickup_location_id, pickup_zone, pickup_borough, CAST(count(*) AS BIGINT) AS trips,
+       {', '.join(f'sum({c}) AS {c}' for c in trips.REVENUE)},
+       avg(passenger_count) AS avg_passenger_count, avg(CAST(trip_distance AS DOUBLE)) AS avg_trip_distance
+FROM ({FACT_TRIPS_SQL}) GROUP BY 1, 2, 3, 4, 5
+"""
+
 FACT_FHV_TRIPS_SQL = f"""
 SELECT f.dispatching_base_number, f.affiliated_base_number, f.sr_flag, f.pickup_datetime, f.dropoff_datetime,
        f.pickup_location_id, pz.zone AS pickup_zone, pz.borough AS pickup_borough,

@@ -192,3 +192,21 @@ def test_mart_drops_unmatched_and_classifies(spark, catalog):
         (1, "rent", "real-estate-to-rent/flats/")
     ]
     assert L.MART_COLUMNS == list(mart[0].asDict().keys())
+
+
+def test_price_changes_compare_last_records(spark, catalog):
+    rows = [
+        (1, "full", 2191, 1, T0, 200, page_body(ad(1, price=5.0), ad(2, price=0), ad(3, price="7.0"), ad(4))),
+        (2, "full", 2191, 2, T0, 200, page_body(ad(1, price=8.0))),
+        (3, "incremental", 2191, 1, T0, 200, page_body(ad(1, price=6.0, city=2), ad(2, price=4.0), ad(3, price=7), ad(5))),
+    ]
+    changes = L.listing_price_changes(L.valid_ads(L.checked_ads(pages_df(spark, rows), catalog))).collect()
+    assert sorted(changes) == [(1, 2191, 2, "t1", 8.0, 6.0, -25.0), (2, 2191, 1, "t2", 0.0, 4.0, None)]
+
+
+def test_trimmed_ads_give_the_same_mart_fields(spark, catalog):
+    rows = [(1, "full", 2191, 1, T0, 200, page_body(ad(1), ad(2, city_districts=[])))]
+    ads = L.valid_ads(L.checked_ads(pages_df(spark, rows), catalog))
+    trimmed = L.core_advertisement(L.clean_advertisements(ads.select("load", *L.MART_FIELDS)))
+    whole = L.core_advertisement(L.clean_advertisements(ads)).select(*trimmed.columns)
+    assert sorted(trimmed.collect()) == sorted(whole.collect())

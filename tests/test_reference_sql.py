@@ -27,6 +27,7 @@ CASES = {
     "trips_missing_both_locations": (trips.trips_missing_both_locations, trips.TRIPS_MISSING_BOTH_LOCATIONS_SQL),
     "fact_count_in_period": (trips.fact_count_in_period, trips.FACT_COUNT_IN_PERIOD_SQL),
     "service_type_share": (trips.service_type_share, trips.SERVICE_TYPE_SHARE_SQL),
+    "monthly_zone_revenue": (trips.monthly_zone_revenue, trips.MONTHLY_ZONE_REVENUE_SQL),
     "busiest_months": (trips.busiest_months, trips.BUSIEST_MONTHS_SQL),
     "trips_started_on": (trips.trips_started_on, trips.TRIPS_STARTED_ON_SQL),
     "longest_trip_hours": (trips.longest_trip_hours, trips.LONGEST_TRIP_HOURS_SQL),
