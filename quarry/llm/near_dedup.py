@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -119,6 +119,29 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
             .where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
 
 
+def _candidates(shared: DataFrame, components: DataFrame, hubs: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of a document and a hub of one of its buckets, once for each such bucket.
+
+    Both carry their group, so a bucket whose members are all in one group yields nothing, and no pair is made
+    within a group. Set sizes that differ too much to be similar are left out as well.
+    """
+    sized = components.join(components.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component")
+    placed = shared.join(sized, shared.doc_id == sized.node, "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group"), F.coalesce("size", F.lit(1)).alias("size"),
+        F.explode("bands").alias("band"))
+    rank = F.xxhash64("doc_id", "band")
+    hub = F.struct(rank.alias("rank"), F.col("doc_id").alias("hub"), "n_shingles", "group", "size")
+    chosen = (placed.groupBy("band", F.pmod(rank, F.lit(HUBS)).alias("slot"))
+              .agg(F.min(hub).alias("h"), F.min("group").alias("low"), F.max("group").alias("high"))
+              .groupBy("band").agg(F.slice(F.array_sort(F.collect_list("h")), 1, hubs).alias("hubs"),
+                                   F.min("low").alias("low"), F.max("high").alias("high"))
+              .where("low < high").select("band", "hubs"))
+    useful = F.filter("hubs", lambda h: (h["group"] != F.col("group")) & (F.col("size") <= h["size"]) & (
+        100 * F.least("n_shingles", h["n_shingles"]) >= percent * F.greatest("n_shingles", h["n_shingles"])))
+    return placed.join(chosen, "band").select(F.col("doc_id").alias("a"), F.explode(useful).alias("h")).select("a", "h.hub").toDF(
+        "a", "b")
+
+
 def near_duplicates(docs: DataFrame, width: int = 2, percent: int = 80) -> DataFrame:
     """Groups of documents linked by shingle sets whose Jaccard similarity is at least ``percent`` / 100.
 
@@ -138,32 +161,18 @@ def near_duplicates(docs: DataFrame, width: int = 2, percent: int = 80) -> DataF
                      .agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("r"))
                      .select("key_a", "key_b", "r.*"), "near-classes")
     members = classes.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-    rank = F.xxhash64("doc_id", "band")
-    hubs = (members.groupBy("band", F.pmod(rank, F.lit(HUBS)).alias("slot"))
-            .agg(F.min(F.struct(rank.alias("rank"), F.col("doc_id").alias("hub"), F.col("n_shingles").alias("m")))
-                 .alias("h"), F.count(F.lit(1)).alias("n"))
-            .groupBy("band").agg(F.collect_list("h").alias("hubs"), F.sum("n").alias("n")).where("n > 1").drop("n"))
-    grouped = stored(members.join(hubs, "band"), "near-buckets")
-
-    def candidates(hub_list: Column) -> DataFrame:
-        return (grouped.select("doc_id", "n_shingles", F.explode(hub_list).alias("h"))
-                .where((F.col("doc_id") != F.col("h.hub"))
-                       & (100 * F.least("n_shingles", "h.m") >= percent * F.greatest("n_shingles", "h.m")))
-                .groupBy(F.col("doc_id").alias("a"), F.col("h.hub").alias("b")).agg(F.count(F.lit(1)).alias("shared")))
-
-    one_hub = F.array(F.array_min("hubs"))
-    best = candidates(one_hub).groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
-    links = stored(_confirmed(best, docs, width, percent), "near-links")
-    components = stored(connected_components(links), "near-components")
-    for hub_list in (one_hub, F.col("hubs")):
-        sized = components.join(components.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component")
-        of = {side: sized.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in"),
-                                 F.col("size").alias(f"{side}_size")) for side in ("a", "b")}
-        size = {side: F.coalesce(f"{side}_size", F.lit(1)) for side in ("a", "b")}
-        open_pairs = (candidates(hub_list).join(of["a"], "a", "left").join(of["b"], "b", "left")
-                      .where((F.coalesce("a_in", "a") != F.coalesce("b_in", "b")) & (size["a"] <= size["b"]))
-                      .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-        found = _confirmed(open_pairs, docs, width, percent)
+    busy = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    shared = stored(members.join(busy, "band").groupBy("doc_id", "n_shingles")
+                    .agg(F.collect_list("band").alias("bands")), "near-buckets")
+
+    alone = shared.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
+    best = (_candidates(shared, alone, 1, percent).groupBy("a", "b").agg(F.count(F.lit(1)).alias("buckets"))
+            .groupBy("a").agg(F.max_by("b", F.struct("buckets", "b")).alias("b")))
+    components = stored(connected_components(_confirmed(best, docs, width, percent)), "near-components")
+    for hubs in (1, HUBS):
+        pairs = _candidates(shared, components, hubs, percent).select(
+            F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        found = _confirmed(pairs, docs, width, percent)
         known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
         components = stored(connected_components(known.union(found)), "near-components")
 
