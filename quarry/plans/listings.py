@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import (
@@ -486,3 +486,37 @@ def listing_price_changes(ads: DataFrame) -> DataFrame:
         F.col("id").alias("advertisement_id"), F.col("rubric").alias("rubric_id"), F.col("city").alias("city_id"), "title",
         "old_price", F.col("price").alias("new_price"),
         F.try_divide(100 * (F.col("price") - F.col("old_price")), F.col("old_price")).alias("change_percent"))
+
+
+# ---------------------------------------------------------------- price per area
+
+AREA_FIELDS = ["id", "rubric", "city", "price", "attrs", "page", "position", "page_id"]
+
+
+def price_per_square_metre(ads: DataFrame, cities: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Median price per square metre of each city and rubric, over the current record of every ad.
+
+    An ad's record of the incremental crawl is the current one, if there is any. Ads without a positive area or a known
+    city are left out. Equal prices are counted first and the median is found by running counts, so a group of any size
+    needs no more memory than a sort.
+    """
+    newest = F.struct(F.col("load") == INCREMENTAL, "page", "position", "page_id")
+    current = ads.groupBy("id").agg(F.max_by(F.struct("rubric", "city", "price", "attrs"), newest).alias("r")).select("r.*")
+    area = F.col("attrs")["attrs__area"]
+    number = F.when(area.rlike(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"), area.try_cast("double"))
+    group = ["city_id", "rubric_id"]
+    counted = (current.select(F.col("city").alias("city_id"), F.col("rubric").alias("rubric_id"), "price", number.alias("area"))
+               .where("area > 0").groupBy(*group, (F.col("price") / F.col("area")).alias("value"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    upto = F.sum("n").over(Window.partitionBy(*group).orderBy("value"))
+    totals = counted.groupBy(*group).agg(F.sum("n").alias("ads"))
+    placed = counted.withColumn("upto", upto).join(totals, group)
+    middle = [F.floor((F.col("ads") - k) / 2) for k in (1, 0)]  # places of the two middle values, from 0
+    holds = [((F.col("upto") - F.col("n") <= at) & (at < F.col("upto"))).cast("int") for at in middle]
+    medians = placed.withColumn("times", holds[0] + holds[1]).where("times > 0").groupBy(*group, "ads").agg(
+        (F.sum(F.col("value") * F.col("times")) / 2).alias("median_price_per_m2"))
+    city_names = sized_broadcast(cities.select(F.col("id").alias("city_id"), F.col("name").alias("city_name")))
+    rubric_names = sized_broadcast(
+        catalog.select(F.col("id").alias("rubric_id"), F.col("name").alias("rubric_name")).dropDuplicates(["rubric_id"]))
+    return medians.join(city_names, "city_id").join(rubric_names, "rubric_id", "left").select(
+        "city_id", "city_name", "rubric_id", "rubric_name", "ads", "median_price_per_m2")

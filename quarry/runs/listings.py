@@ -200,6 +200,12 @@ def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.listing_price_changes(_valid_landed(spark, data_dir, *L.PRICE_FIELDS))
 
 
+def price_per_square_metre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a square metre costs in each city and rubric, by the median of the current ads."""
+    ads = _valid(spark, data_dir).select("load", *L.AREA_FIELDS)
+    return L.price_per_square_metre(ads, _t(spark, data_dir, "city_catalog"), _catalog(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
 
 STG_RUBRICS_SQL = """

@@ -71,6 +71,13 @@ def signup_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def signups_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ups per hour and platform. The stream lands each message once, so late and repeated ones count right."""
+    out = run_folder(spark, "signups_per_hour")
+    _await(*signup.land_once(topic_stream(spark, data_dir), f"{out}/table", f"{out}/rejects", f"{out}/checkpoint"))
+    return signup.signups_per_hour(spark.read.parquet(f"{out}/table"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
 
 SIGNUP_STREAM_WITH_METADATA_SQL = """
@@ -118,3 +125,12 @@ SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset",
 FROM signup_messages
 WHERE value IS NULL OR NOT coalesce(json_valid(decode(value)), false) OR json_type(decode(value)) <> 'OBJECT'
 """
+
+SIGNUPS_PER_HOUR_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON (topic, partition, "offset") timestamp, decode(value) AS p FROM signup_messages
+  WHERE value IS NOT NULL AND json_valid(decode(value))
+)
+SELECT date_trunc('hour', timestamp) AS hour_start, json_extract_string(p, '$.platform') AS platform, count(*) AS signups
+FROM m WHERE json_type(p) = 'OBJECT' GROUP BY ALL
+"""

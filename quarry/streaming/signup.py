@@ -119,6 +119,12 @@ def process(records: DataFrame, handler: Callable[[DataFrame, int], None], check
     return writer.start()
 
 
+def signups_per_hour(landed: DataFrame) -> DataFrame:
+    """Messages per UTC hour of their timestamp and platform, from a table that holds each message once."""
+    return landed.groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"), "platform").agg(
+        F.count(F.lit(1)).alias("signups"))
+
+
 def print_handler(batch: DataFrame, batch_id: int) -> None:
     """Print each record where its partition is processed; nothing is gathered on the driver."""
 
@@ -175,7 +181,7 @@ def land_once(messages: DataFrame, table_path: str, rejects_path: str, checkpoin
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
     decoded = with_decoded(messages)
     good = _dedup(decoded.where(F.col("record").isNotNull()), redelivery_horizon).select(
-        "topic", "partition", "offset", "record.*")
+        "topic", "partition", "offset", "timestamp", "record.*")
     bad = _dedup(rejected_messages(messages), redelivery_horizon)
     def start(df: DataFrame, path: str, name: str) -> StreamingQuery:
         writer = (df.writeStream.format("parquet").option("path", path)

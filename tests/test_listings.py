@@ -210,3 +210,20 @@ def test_trimmed_ads_give_the_same_mart_fields(spark, catalog):
     trimmed = L.core_advertisement(L.clean_advertisements(ads.select("load", *L.MART_FIELDS)))
     whole = L.core_advertisement(L.clean_advertisements(ads)).select(*trimmed.columns)
     assert sorted(trimmed.collect()) == sorted(whole.collect())
+
+
+def test_price_per_square_metre_takes_current_ads(spark, catalog):
+    def flat(i, price, area, **other):
+        return ad(i, price=price, attrs={"attrs__area": area}, **other)
+
+    rows = [
+        (1, "full", 2191, 1, T0, 200, page_body(
+            flat(1, 900.0, "10"), flat(2, 100.0, 50), flat(3, 300.0, "100"), flat(4, 5.0, "0"), flat(5, 5.0, "NaN"),
+            flat(6, 5.0, 1, city=99), ad(7, attrs={}), flat(8, 40.0, 10, city=2))),
+        (2, "incremental", 2191, 1, T0, 200, page_body(flat(1, 80.0, "10"), flat(9, 40.0, 20.0))),
+    ]
+    cities = spark.createDataFrame([(1, "C"), (2, "D")], "id bigint, name string")
+    names = {r["id"]: r["name"] for r in catalog.collect()}
+    got = L.price_per_square_metre(L.valid_ads(L.checked_ads(pages_df(spark, rows), catalog)), cities, catalog).collect()
+    # City 1 has 8, 2, 3 and 2 a square metre: the middle ones are 2 and 3.
+    assert sorted(got) == [(1, "C", 2191, names[2191], 4, 2.5), (2, "D", 2191, names[2191], 1, 4.0)]
