@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from quarry.llm.expressions import SPACES, bound, words
 from quarry.llm.tables import broadcast_up_to, stored
 
-MAX_BUCKETS = 1 << 18  # 4 MB of ratios when broadcast
-PER_BUCKET = 64  # n-grams of the corpus per bucket, below that limit
+PER_BUCKET = 64  # n-grams of the corpus per bucket, at least; fewer than twice as many
+BROADCAST_BUCKETS = 1 << 24  # 128 MB of ratios
+BLOCK = 1 << 12  # neighbouring buckets whose ratios are one row when broadcast
 TRUSTED_BROADCAST = 2_000_000  # ids, 16 MB
 REPEAT = 3  # words in a repeated run
 FEW = 32  # repeated runs of a text that are looked up one by one
@@ -84,15 +85,31 @@ def _ngrams(docs: DataFrame, order: int, buckets: int, *keep: str) -> DataFrame:
     return gram.select(*keep, F.explode_outer(F.array(*hashes)).alias("bucket")).where("bucket IS NOT NULL")
 
 
+def bucket_count(chars: int, order: int) -> int:
+    """Buckets for a corpus of ``chars`` characters. They grow with it, so that scores don't fade in larger ones."""
+    return 1 << max(8, (order * chars // 6 // PER_BUCKET).bit_length() - 1)
+
+
+def _with_ratio(grams: DataFrame, ratios: DataFrame, buckets: int) -> DataFrame:
+    """``doc_id, r`` for each n-gram. Ratios are broadcast as arrays while they fit, and joined by shuffle beyond."""
+    if buckets > BROADCAST_BUCKETS:
+        return grams.join(ratios, "bucket").select("doc_id", "r")
+    block = F.floor(F.col("bucket") / BLOCK)
+    every = ratios.sparkSession.range(buckets).toDF("bucket").join(ratios, "bucket", "left")
+    blocks = every.groupBy(block.alias("block")).agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("bucket", "r"))), lambda x: x["r"]).alias("ratios"))
+    return grams.join(F.broadcast(blocks), block == F.col("block")).select(
+        "doc_id", F.get("ratios", (F.col("bucket") % BLOCK).cast("int")).alias("r"))
+
+
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame, order: int = 2, prior: float = 0.05) -> DataFrame:
     """``doc_id, score``: mean log-likelihood ratio of a document's n-grams, trusted text against the corpus.
 
-    ``trusted`` holds the ``doc_id`` of trusted documents. Buckets grow with the corpus up to ``MAX_BUCKETS``. The
-    trusted counts are smoothed with the corpus distribution, which weighs ``prior`` of them. Documents without
-    words have no row.
+    ``trusted`` holds the ``doc_id`` of trusted documents. The trusted counts are smoothed with the
+    corpus distribution, which weighs ``prior`` of them. Documents without words have no row.
     """
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = 1 << max(8, min(MAX_BUCKETS, order * size // 6 // PER_BUCKET).bit_length() - 1)
+    buckets = bucket_count(size, order)
     marked = docs.join(broadcast_up_to(trusted.select("doc_id", F.lit(1).alias("trusted")).distinct(),
                                        TRUSTED_BROADCAST), "doc_id", "left")
     counts = stored(_ngrams(marked, order, buckets, "trusted").groupBy("bucket").agg(
@@ -101,7 +118,7 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, order: int = 2, prior
     n, t = total["n"] or 1, total["t"] or 0
     mass = prior * t + 1
     ratios = counts.select("bucket", F.log((F.col("t") * (n / (t + mass))) / F.col("n") + mass / (t + mass)).alias("r"))
-    return (_ngrams(docs, order, buckets, "doc_id").join(F.broadcast(ratios), "bucket")
+    return (_with_ratio(_ngrams(docs, order, buckets, "doc_id"), ratios, buckets)
             .groupBy("doc_id").agg(F.avg("r").alias("score")))
 
 

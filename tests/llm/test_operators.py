@@ -145,6 +145,15 @@ def test_quality_prefers_trusted_text(spark, docs, no_docs):
     assert quality.judge_quality(no_docs, table).count() == 0
 
 
+def test_quality_scores_at_any_size(docs, monkeypatch):
+    for chars in (10**7, 10**9, 10**11):
+        assert 64 <= 2 * chars / 6 / quality.bucket_count(chars, 2) <= 128
+    broadcast = by_id(quality.likelihood_ratios(docs, docs.where("doc_id < 50")))
+    monkeypatch.setattr(quality, "BROADCAST_BUCKETS", 0)
+    shuffled = by_id(quality.likelihood_ratios(docs, docs.where("doc_id < 50")))
+    assert {i: r["score"] for i, r in broadcast.items()} == pytest.approx({i: r["score"] for i, r in shuffled.items()})
+
+
 def test_token_counts(docs, corpus, no_docs):
     import os
 
