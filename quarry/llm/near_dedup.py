@@ -142,8 +142,8 @@ def _candidates(shared: DataFrame, components: DataFrame, hubs: int, percent: in
         "a", "b")
 
 
-def near_duplicates(docs: DataFrame, width: int = 2, percent: int = 80) -> DataFrame:
-    """Groups of documents linked by shingle sets whose Jaccard similarity is at least ``percent`` / 100.
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Groups of documents linked by sets of ``width``-word shingles whose Jaccard similarity is at least ``percent`` / 100.
 
     ``docs`` needs ``doc_id`` (unique) and ``text``; other columns are ignored. Returns ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest document id of the group) and ``kept`` (true for that

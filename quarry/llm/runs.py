@@ -42,7 +42,7 @@ def derived_web_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies to which each document belongs, and whether it stays."""
-    return near_dedup.near_duplicates(_table(spark, data_dir, "documents"))
+    return near_dedup.near_duplicates(_table(spark, data_dir, "documents"), width=2)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

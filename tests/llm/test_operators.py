@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from quarry.llm import (decontamination, language, line_dedup, mixing, near_dedup, quality, substring_dedup, token_counts,
                         toxicity, warc)
 
@@ -20,11 +21,12 @@ def by_id(df):
     return {r["doc_id"]: r for r in df.collect()}
 
 
-def test_near_duplicates(docs, corpus, no_docs):
+@pytest.mark.parametrize("width", [2, 5])
+def test_near_duplicates(docs, corpus, no_docs, width):
     sets, root = {}, {}
     for i, text, _ in corpus:
         w = words((text or "").translate(FOLD))
-        sets[i] = set(zip(w, w[1:])) if len(w) > 1 else {tuple(w)} - {()}
+        sets[i] = set(zip(*(w[k:] for k in range(width)))) if len(w) >= width else {tuple(w)} - {()}
         root[i] = i
 
     def find(x):
@@ -37,12 +39,20 @@ def test_near_duplicates(docs, corpus, no_docs):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 x, y = find(a), find(b)
                 root[max(x, y)] = min(x, y)
-    got = by_id(near_dedup.near_duplicates(docs))
+    got = by_id(near_dedup.near_duplicates(docs, width))
     assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in got.items()} == {
         i: (len(s), find(i), find(i) == i) for i, s in sets.items()}
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
 
+def test_pipeline_keeps_texts_with_scattered_changes(spark):
+    text = [f"w{i}" for i in range(100)]
+    changed = [f"other{i}" if i % 20 == 10 else w for i, w in enumerate(text)]
+    rows = [(1, " ".join(text)), (2, " ".join(changed)), (3, " ".join(text))]
+    left = corpus_pipeline.keep_one_copy(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r["doc_id"] for r in left.collect()} == {1, 2}
+
+
 @pytest.mark.parametrize("crowded", [4096, 1])
 def test_repeated_passages(docs, corpus, no_docs, monkeypatch, crowded):
     monkeypatch.setattr(substring_dedup, "CROWDED", crowded)
