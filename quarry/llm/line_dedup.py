@@ -1,8 +1,8 @@
 """Remove runs of lines that the corpus repeats.
 
-Lines are grouped into chunks whose borders depend on nearby lines only: a rolling hash over the last lines decides
-where a chunk ends. So a repeated passage falls into the same chunks wherever it stands, and an inserted line shifts
-nothing beyond its own chunk. Chunks are compared by their bytes.
+Every two neighbouring lines are a pair. A pair that occurred earlier marks both its lines, so a repeated run is marked
+from its first line to its last, however short it is and wherever it stands. Hashes find the pairs that may repeat; only
+those are compared, by their bytes.
 """
 
 from __future__ import annotations
@@ -11,42 +11,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.expressions import SPACES, bound
+from quarry.llm.tables import broadcast_up_to, stored
 
-EVERY = 3  # one line in so many may end a chunk
+HASHES_BROADCAST = 1_000_000  # hashes of repeated pairs, 8 MB
 
 
-def _chunks(lines: Column, every: int) -> Column:
-    """``lines`` cut into chunks of two lines or more, each joined by line feeds; a lone line is a chunk of its own."""
-    def ends(hashes: Column) -> Column:
-        low = lambda i: F.pmod(F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i)), F.lit(every)) == 0
-        last = F.size(hashes) - 1
-        # Of neighbouring candidates only the first counts, which leaves two lines or more between borders.
-        return F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | (
-            (i > 0) & (i < last - 1) & low(i) & ((i == 1) | ~low(i - 1))))
+def _pairs(docs: DataFrame) -> DataFrame:
+    """``doc_id, at, pair``: each two neighbouring lines that aren't both blank, and the place of the first."""
+    pairs = bound(F.split("text", "\n"), lambda x: F.transform(
+        F.slice(x, 1, F.size(x) - 1), lambda line, i: F.concat(line, F.lit("\n"), F.get(x, i + 1))))
+    return (docs.where("text IS NOT NULL").select("doc_id", F.posexplode(pairs).alias("at", "pair"))
+            .where(F.btrim("pair", F.lit(SPACES)) != ""))
 
-    return bound(lines, lambda x: bound(ends(F.transform(x, lambda line: F.xxhash64(line))), lambda e: F.transform(
-        e, lambda end, k: bound(F.when(k > 0, F.get(e, k - 1) + 1).otherwise(0), lambda start: F.struct(
-            (end - start + 1).alias("n_lines"), F.array_join(F.slice(x, start + 1, end - start + 1), "\n")
-            .alias("chunk"))))))
 
+def _without(lines: Column, gone: Column) -> Column:
+    """``lines`` but for those at the places ``gone``: what lies between each two of them, in one pass."""
+    ends = F.concat(F.array(F.lit(-1)), F.array_sort(gone), F.array(F.size(lines)))
+    return bound(lines, lambda x: bound(ends, lambda e: F.flatten(F.transform(
+        F.sequence(F.lit(1), F.size(e) - 1),
+        lambda k: F.slice(x, F.get(e, k - 1) + 2, F.get(e, k) - F.get(e, k - 1) - 1)))))
 
-def remove_repeated_lines(docs: DataFrame, every: int = EVERY) -> DataFrame:
-    """Drop multi-line chunks that occurred earlier in the corpus; the first occurrence stays.
+
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+    """Drop runs of two or more lines that occurred earlier in the corpus; the first occurrence of a line stays.
 
     ``docs`` needs ``doc_id`` (unique, its order is the corpus order) and ``text``; other columns are ignored. Returns
-    ``doc_id``, ``n_lines``, ``n_removed`` and ``text`` without the repeated lines. Chunks of one line and of blank
-    lines only always stay. A null text stays null; a text that loses all its lines becomes empty.
+    ``doc_id``, ``n_lines``, ``n_removed`` and ``text`` without the repeated lines. A line that repeats without a
+    neighbour stays, and so does a blank one between blank ones. A null text stays null; a text that loses all its lines
+    becomes empty.
     """
-    lines = docs.select("doc_id", F.split("text", "\n").alias("lines"))
-    chunks = (lines.where("lines IS NOT NULL").select("doc_id", F.posexplode_outer(_chunks(F.col("lines"), every))
-                                                      .alias("at", "c")).select("doc_id", "at", "c.n_lines", "c.chunk"))
-    unique = (F.col("n_lines") == 1) | (F.btrim("chunk", F.lit(SPACES)) == "")
-    own = F.when(unique, F.struct("doc_id", "at"))  # sets such a chunk apart from its equals
-    kept = (chunks.groupBy("chunk", own.alias("own")).agg(F.min(F.struct("doc_id", "at", "n_lines")).alias("first"))
-            .select("first.*", "chunk").groupBy("doc_id")
-            .agg(F.array_sort(F.collect_list(F.struct("at", "chunk"))).alias("left"), F.sum("n_lines").alias("n_left")))
-    total = docs.select("doc_id", F.when(F.col("text").isNotNull(), F.size(F.split("text", "\n"))).otherwise(0)
-                        .cast("long").alias("n_lines"))
-    return total.join(kept, "doc_id", "left").select(
-        "doc_id", "n_lines", (F.col("n_lines") - F.coalesce("n_left", F.lit(0))).alias("n_removed"),
-        F.when(F.col("n_lines") > 0, F.coalesce(F.array_join(F.col("left.chunk"), "\n"), F.lit(""))).alias("text"))
+    docs = docs.select("doc_id", "text")
+    pair_hash = F.xxhash64("pair")
+    busy = stored(_pairs(docs).groupBy(pair_hash.alias("h")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h"),
+                  "line-hashes")
+    again = stored(_pairs(docs).withColumn("h", pair_hash).join(broadcast_up_to(busy, HASHES_BROADCAST), "h", "left_semi")
+                   .select("doc_id", "at", "pair"), "line-pairs")
+    first = again.groupBy("pair").agg(F.min(F.struct("doc_id", "at")).alias("p")).select("p.*", F.lit(True).alias("first"))
+    places = again.select("doc_id", "at", F.lit(False).alias("first")).union(first)
+    repeats = (places.groupBy("doc_id", "at").agg(F.max("first").alias("first")).where("NOT first")
+               .groupBy("doc_id").agg(F.collect_list("at").alias("at"))
+               .select("doc_id", F.array_distinct(F.concat("at", F.transform("at", lambda i: i + 1))).alias("gone")))
+    lines = F.split("text", "\n")
+    gone = F.coalesce("gone", F.array().cast("array<int>"))
+    left = F.when(F.size(gone) == 0, F.col("text")).otherwise(F.array_join(_without(lines, gone), "\n"))
+    return docs.join(repeats, "doc_id", "left").select(
+        "doc_id", F.when(F.col("text").isNotNull(), F.size(lines)).otherwise(0).cast("long").alias("n_lines"),
+        F.size(gone).cast("long").alias("n_removed"), left.alias("text"))

@@ -1,6 +1,7 @@
 """Each corpus operator against a brute-force version on small made-up rows, odd ones included."""
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -108,6 +109,26 @@ def test_line_chunks(spark, no_docs):
     assert line_dedup.remove_repeated_lines(no_docs).count() == 0
 
 
+def test_whole_repeated_runs_go(spark):
+    rnd, seen = random.Random(3), set()
+    runs = [[f"run {r} line {i}" for i in range(n)] for r, n in enumerate([2, 2, 3, 4, 9, 20])]
+    rows = []
+    for d in range(40):
+        lines = []
+        for r in rnd.sample(runs, 3):
+            lines += [f"own {d} {len(lines)}", *r, *rnd.choice([[], [""], ["again"]])]
+        rows.append((d, "\n".join(lines)))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = by_id(line_dedup.remove_repeated_lines(table))
+    for d, text in rows:
+        lines, gone = text.split("\n"), set()
+        for i, pair in enumerate(zip(lines, lines[1:])):
+            gone |= {i, i + 1} if pair in seen else set()
+            seen.add(pair)
+        assert (got[d]["text"], got[d]["n_removed"]) == (
+            "\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone))
+
+
 def test_mix_meets_targets(docs, corpus, no_docs):
     size = Counter()
     for _, text, source in corpus:
