@@ -20,7 +20,7 @@ def _pairs(docs: DataFrame) -> DataFrame:
     """``doc_id, at, pair``: each two neighbouring lines that aren't both blank, and the place of the first."""
     pairs = bound(F.split("text", "\n"), lambda x: F.transform(
         F.slice(x, 1, F.size(x) - 1), lambda line, i: F.concat(line, F.lit("\n"), F.get(x, i + 1))))
-    return (docs.where("text IS NOT NULL").select("doc_id", F.posexplode(pairs).alias("at", "pair"))
+    return (docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.posexplode(pairs).alias("at", "pair"))
             .where(F.btrim("pair", F.lit(SPACES)) != ""))
 
 
@@ -38,7 +38,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` (unique, its order is the corpus order) and ``text``; other columns are ignored. Returns
     ``doc_id``, ``n_lines``, ``n_removed`` and ``text`` without the repeated lines. A line that repeats without a
     neighbour stays, and so does a blank one between blank ones. A null text stays null; a text that loses all its lines
-    becomes empty.
+    becomes empty. Rows without an id are not compared and keep their text.
     """
     docs = docs.select("doc_id", "text")
     pair_hash = F.xxhash64("pair")

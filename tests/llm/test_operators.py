@@ -118,7 +118,7 @@ def test_whole_repeated_runs_go(spark):
         for r in rnd.sample(runs, 3):
             lines += [f"own {d} {len(lines)}", *r, *rnd.choice([[], [""], ["again"]])]
         rows.append((d, "\n".join(lines)))
-    table = spark.createDataFrame(rows, "doc_id long, text string")
+    table = spark.createDataFrame([*rows, (None, rows[0][1])], "doc_id long, text string")
     got = by_id(line_dedup.remove_repeated_lines(table))
     for d, text in rows:
         lines, gone = text.split("\n"), set()
@@ -127,6 +127,7 @@ def test_whole_repeated_runs_go(spark):
             seen.add(pair)
         assert (got[d]["text"], got[d]["n_removed"]) == (
             "\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone))
+    assert (got[None]["text"], got[None]["n_removed"]) == (rows[0][1], 0)
 
 
 def test_mix_meets_targets(docs, corpus, no_docs):
