@@ -45,8 +45,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the mix takes, in order of training time, with the words to take from each."""
-    mix = mixing.mix_sources(docs).where("taken > 0").select("doc_id", "taken", "position")
+    """One row for each time the mix reads a document, in order of training time, with the words to take."""
+    mix = mixing.mix_sources(docs).select("doc_id", F.inline("passes")).select("doc_id", "taken", "position")
     return docs.join(mix, "doc_id").orderBy("position", "doc_id")
 
 

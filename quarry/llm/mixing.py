@@ -58,9 +58,9 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most: int = 2, weights: tup
     """Words to take from every document, and when, so that each source meets its target.
 
     ``docs`` needs ``doc_id`` (unique), ``source`` and ``text``; other columns are ignored. Returns ``doc_id``,
-    ``source``, ``size`` (words), ``source_size``, ``target``, ``taken`` (words taken, repeats counted) and
-    ``position`` (training time of the first word taken, in [0, 1]; null if none is), range-sorted by position,
-    documents that aren't taken last. A source is read in a fixed shuffled order, again from the start if its
+    ``source``, ``size`` (words), ``source_size``, ``target``, ``taken`` (words taken, repeats counted),
+    ``position`` (training time of the first word taken, in [0, 1]; null if none is) and ``passes`` (``position`` and
+    ``taken`` of each time the document is read), range-sorted by position, documents that aren't taken last. A source is read in a fixed shuffled order, again from the start if its
     target exceeds its size, and stops within the document that reaches the target. Null and empty texts have
     size 0. A null source is a source. The result depends on the rows alone, not on their order or partitions.
     """
@@ -79,10 +79,12 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most: int = 2, weights: tup
               .join(offsets, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("bucket") == F.col("of_bucket")))
               .withColumn("start", F.col("offset") + F.col("run")))
     demand = F.floor(F.col("target") + 1e-6)
-    taken = sum((F.greatest(F.lit(0), F.least(F.col("size"), demand - F.col("start") - k * F.col("source_size")))
-                 for k in range(most)), F.lit(0)).cast("long")
-    position = _due(F.least(F.lit(1.0), F.col("start") / F.col("target")), _cycle(ramps, F.col("rank")))
-    return (placed.withColumn("taken", taken)
-            .select("doc_id", "source", "size", "source_size", "target", "taken",
-                    F.when(F.col("taken") > 0, position).alias("position"))
+    starts = [F.col("start") + k * F.col("source_size") for k in range(most)]
+    passes = F.array(*(F.struct(
+        _due(F.least(F.lit(1.0), start / F.col("target")), _cycle(ramps, F.col("rank"))).alias("position"),
+        F.greatest(F.lit(0), F.least(F.col("size"), demand - start)).cast("long").alias("taken")) for start in starts))
+    taken = F.aggregate("passes", F.lit(0).cast("long"), lambda total, p: total + p["taken"])
+    return (placed.withColumn("passes", F.filter(passes, lambda p: p["taken"] > 0))
+            .select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"),
+                    F.get("passes", F.lit(0))["position"].alias("position"), "passes")
             .orderBy(F.col("position").asc_nulls_last(), "doc_id"))

@@ -60,7 +60,7 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words to take from each document for the mix, in order of training time."""
     return mixing.mix_sources(_table(spark, data_dir, "documents")).select(
-        "doc_id", "size", "source_size", "target", "taken", "source", "position")
+        "doc_id", "size", "source_size", "target", "taken", "source", "position", F.col("passes.position").alias("positions"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

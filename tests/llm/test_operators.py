@@ -150,6 +150,13 @@ def test_mix_meets_targets(docs, corpus, no_docs):
         assert own[0]["target"] == pytest.approx(target[s])
         assert sum(r["taken"] for r in own) == math.floor(target[s] + 1e-6)
         assert all(r["taken"] <= 2 * r["size"] for r in own)
+        demand, done = math.floor(target[s] + 1e-6), 0
+        ramp = (-0.5, 0.0, 0.5)[names.index(s) % 3]
+        for p in sorted((p for r in own for p in r["passes"]), key=lambda p: p["position"]):
+            t = p["position"]
+            assert (1 - ramp) * t + ramp * t * t == pytest.approx(done / target[s], abs=1e-6)
+            done += p["taken"]
+        assert done == demand
     assert sorted(rows) == sorted(mixing.mix_sources(docs.repartition(3), buckets=4096).collect())
     assert mixing.mix_sources(no_docs).count() == 0
 
