@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (decontamination, language, line_dedup, mixing, near_dedup, quality, substring_dedup,
-                        token_counts, toxicity, warc)
+from quarry.llm import (decontamination, language, licenses, line_dedup, mixing, near_dedup, quality,
+                        substring_dedup, token_counts, toxicity, warc)
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -82,3 +82,13 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words left of each document once passages that occurred earlier are removed, with a digest of them."""
     left = substring_dedup.remove_repeated_passages(_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", _digest(F.col("kept_text")).alias("kept_sha256"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and where its license phrases stand."""
+    found = licenses.scan_licenses(_table(spark, data_dir, "documents"))
+    listed = lambda labels: F.array_join(labels, ",")
+    return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+                        F.array_min("phrases.first").alias("first_word"), F.array_max("phrases.first").alias("last_word"),
+                        listed(F.array_sort(F.array_distinct("phrases.label"))).alias("base_labels"),
+                        listed("labels").alias("labels"), "score")
