@@ -1,8 +1,9 @@
 """Quality rules: plain text statistics, and how a document's n-grams compare with trusted text.
 
 Every n-gram is hashed to a bucket. Two multinomials over the buckets are counted, one from trusted documents and
-one from the whole corpus. A document's score is its mean log-likelihood ratio between them; it is kept when the
-score reaches a fixed threshold, so the verdict depends on the document and the two tables alone.
+one from the whole corpus. A document's score is its mean log-likelihood ratio between them. In a larger corpus more n-grams
+share a bucket and all scores come closer to 0, so the threshold moves with them: it is the score that nearly all trusted
+documents reach that the counts haven't seen. The verdict depends on the document and the two tables alone.
 """
 
 from __future__ import annotations
@@ -13,8 +14,7 @@ from pyspark.sql import functions as F
 from quarry.llm.expressions import SPACES, bound, words
 from quarry.llm.tables import broadcast_up_to, stored
 
-PER_BUCKET = 64  # n-grams of the corpus per bucket, at least; fewer than twice as many
-BROADCAST_BUCKETS = 1 << 24  # 128 MB of ratios
+BUCKETS = 1 << 20  # of n-grams; their ratios are broadcast, 8 MB
 BLOCK = 1 << 12  # neighbouring buckets whose ratios are one row when broadcast
 TRUSTED_BROADCAST = 2_000_000  # ids, 16 MB
 REPEAT = 3  # words in a repeated run
@@ -71,31 +71,24 @@ def text_statistics(docs: DataFrame) -> DataFrame:
              F.col("w.n_repeat_words").cast("long").alias("n_repeat_words"))
 
 
-def _ngrams(docs: DataFrame, order: int, buckets: int, *keep: str) -> DataFrame:
+def _ngrams(docs: DataFrame, order: int, *keep: str) -> DataFrame:
     """One row for each n-gram of up to ``order`` words, with its bucket."""
     w = F.col("w")
     shifted = F.arrays_zip(w, *(F.slice(w, k + 1, F.greatest(F.size(w), F.lit(1))) for k in range(1, order)))
     first = docs.select(*keep, words(F.col("text")).alias("w"))
     if order == 1:
         hashed = first.select(*keep, F.explode_outer("w").alias("g")).select(*keep, F.xxhash64("g").alias("h"), "g")
-        return hashed.where("g IS NOT NULL").select(*keep, F.pmod("h", F.lit(buckets)).alias("bucket"))
+        return hashed.where("g IS NOT NULL").select(*keep, F.pmod("h", F.lit(BUCKETS)).alias("bucket"))
     gram = first.select(*keep, F.explode_outer(shifted).alias("g"))
     parts = [F.col("g").getField(name) for name in gram.schema["g"].dataType.names]
-    hashes = [F.when(parts[n].isNotNull(), F.pmod(F.xxhash64(*parts[:n + 1]), F.lit(buckets))) for n in range(order)]
+    hashes = [F.when(parts[n].isNotNull(), F.pmod(F.xxhash64(*parts[:n + 1]), F.lit(BUCKETS))) for n in range(order)]
     return gram.select(*keep, F.explode_outer(F.array(*hashes)).alias("bucket")).where("bucket IS NOT NULL")
 
 
-def bucket_count(chars: int, order: int) -> int:
-    """Buckets for a corpus of ``chars`` characters. They grow with it, so that scores don't fade in larger ones."""
-    return 1 << max(8, (order * chars // 6 // PER_BUCKET).bit_length() - 1)
-
-
-def _with_ratio(grams: DataFrame, ratios: DataFrame, buckets: int) -> DataFrame:
-    """``doc_id, r`` for each n-gram. Ratios are broadcast as arrays while they fit, and joined by shuffle beyond."""
-    if buckets > BROADCAST_BUCKETS:
-        return grams.join(ratios, "bucket").select("doc_id", "r")
+def _with_ratio(grams: DataFrame, ratios: DataFrame) -> DataFrame:
+    """``doc_id, r`` for each n-gram."""
     block = F.floor(F.col("bucket") / BLOCK)
-    every = ratios.sparkSession.range(buckets).toDF("bucket").join(ratios, "bucket", "left")
+    every = ratios.sparkSession.range(BUCKETS).toDF("bucket").join(ratios, "bucket", "left")
     blocks = every.groupBy(block.alias("block")).agg(F.transform(
         F.array_sort(F.collect_list(F.struct("bucket", "r"))), lambda x: x["r"]).alias("ratios"))
     return grams.join(F.broadcast(blocks), block == F.col("block")).select(
@@ -108,29 +101,45 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, order: int = 2, prior
     ``trusted`` holds the ``doc_id`` of trusted documents. The trusted counts are smoothed with the
     corpus distribution, which weighs ``prior`` of them. Documents without words have no row.
     """
-    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = bucket_count(size, order)
     marked = docs.join(broadcast_up_to(trusted.select("doc_id", F.lit(1).alias("trusted")).distinct(),
                                        TRUSTED_BROADCAST), "doc_id", "left")
-    counts = stored(_ngrams(marked, order, buckets, "trusted").groupBy("bucket").agg(
+    counts = stored(_ngrams(marked, order, "trusted").groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n"), F.count("trusted").alias("t")), "ngram-counts")
     total = counts.agg(F.sum("n").alias("n"), F.sum("t").alias("t")).first()
     n, t = total["n"] or 1, total["t"] or 0
     mass = prior * t + 1
     ratios = counts.select("bucket", F.log((F.col("t") * (n / (t + mass))) / F.col("n") + mass / (t + mass)).alias("r"))
-    return (_with_ratio(_ngrams(docs, order, buckets, "doc_id"), ratios, buckets)
+    return (_with_ratio(_ngrams(docs, order, "doc_id"), ratios)
             .groupBy("doc_id").agg(F.avg("r").alias("score")))
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.1, order: int = 2,
+def _reached_by(scores: DataFrame, share: float) -> float:
+    """The greatest score, to a thousandth, that at least ``share`` of the rows reach; minus infinity without rows."""
+    steps = scores.where("score IS NOT NULL").groupBy(F.floor(F.col("score") * 1000).alias("step")).agg(F.count(F.lit(1)).alias("n"))
+    counts = sorted((r["step"], r["n"]) for r in steps.collect())  # some thousand steps at most, as ratios are logarithms
+    below, total = 0, sum(n for _, n in counts)
+    for step, n in counts:
+        below += n
+        if below > round((1 - share) * total, 6):
+            return step / 1000
+    return float("-inf")
+
+
+def judge_quality(docs: DataFrame, trusted: DataFrame, share: float = 0.999, order: int = 2,
                   min_words: int = 50, max_repeated: int = 50) -> DataFrame:
     """Text statistics and a verdict for every document.
 
     ``docs`` needs ``doc_id`` (unique) and ``text``, ``trusted`` needs ``doc_id``; other columns are ignored.
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeated`` % of them in repeated runs.
-    ``kept``: the base rules hold and the ``score`` reaches ``threshold``. Null and blank texts have no score and fail.
+    ``kept``: the base rules hold and the ``score`` reaches the ``threshold``. N-grams are learned from one half of the trusted
+    documents, chosen by a hash of the id; the threshold is what a ``share`` of the other half reaches, of those that pass the
+    base rules. Without such documents the base rules decide. Null and blank texts have no score and fail.
     """
-    scored = text_statistics(docs).join(likelihood_ratios(docs, trusted, order), "doc_id", "left")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    return scored.select("*", failed.alias("base_failed"),
-                         (~failed & (F.coalesce("score", F.lit(float("-inf"))) >= threshold)).alias("kept"))
+    learned = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    scored = stored(text_statistics(docs).join(likelihood_ratios(docs, trusted.where(learned), order), "doc_id", "left")
+                    .withColumn("base_failed", failed), "quality-scores")
+    good = scored.where("NOT base_failed").join(trusted.where(~learned).select("doc_id").distinct(), "doc_id", "left_semi")
+    threshold = F.lit(_reached_by(good, share))
+    return scored.select("*", threshold.alias("threshold"), (
+        ~F.col("base_failed") & (F.coalesce("score", F.lit(float("-inf"))) >= threshold)).alias("kept"))

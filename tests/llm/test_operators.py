@@ -184,13 +184,24 @@ def test_quality_prefers_trusted_text(spark, docs, no_docs):
     assert quality.judge_quality(no_docs, table).count() == 0
 
 
-def test_quality_scores_at_any_size(docs, monkeypatch):
-    for chars in (10**7, 10**9, 10**11):
-        assert 64 <= 2 * chars / 6 / quality.bucket_count(chars, 2) <= 128
-    broadcast = by_id(quality.likelihood_ratios(docs, docs.where("doc_id < 50")))
-    monkeypatch.setattr(quality, "BROADCAST_BUCKETS", 0)
-    shuffled = by_id(quality.likelihood_ratios(docs, docs.where("doc_id < 50")))
-    assert {i: r["score"] for i, r in broadcast.items()} == pytest.approx({i: r["score"] for i, r in shuffled.items()})
+def test_quality_scores_equal_counted_ratios(docs, corpus):
+    grams = {i: [g for k in (1, 2) for g in zip(*(words(t)[j:] for j in range(k)))] for i, t, _ in corpus}
+    n = Counter(g for gs in grams.values() for g in gs)
+    t = Counter(g for i, gs in grams.items() if i < 50 for g in gs)
+    mass = 0.05 * t.total() + 1
+    ratio = {g: math.log((t[g] * n.total() / n[g] + mass) / (t.total() + mass)) for g in n}
+    got = by_id(quality.likelihood_ratios(docs, docs.where("doc_id < 50")))
+    assert got.keys() == {i for i, gs in grams.items() if gs}
+    # A few of the n-grams share a bucket.
+    assert {i: r["score"] for i, r in got.items()} == pytest.approx(
+        {i: sum(ratio[g] for g in grams[i]) / len(grams[i]) for i in got}, abs=0.02)
+
+
+def test_quality_threshold_is_what_trusted_documents_reach(spark):
+    scores = spark.createDataFrame([(x / 100,) for x in range(1000)] + [(None,)], "score double")
+    assert quality._reached_by(scores, 0.999) == 0.01
+    assert quality._reached_by(scores, 0.9) == 1.0
+    assert quality._reached_by(scores.limit(0), 0.9) == -math.inf
 
 
 def test_token_counts(docs, corpus, no_docs):
