@@ -2,9 +2,10 @@
 
 A document's shingles are hashed once. The hash's top bits choose one of 128 bins and each bin keeps its
 smallest value; an empty bin borrows from a full one that a fixed pseudo-random sequence names (optimal
-densification). Bands of four bins are bucket keys. Members of a bucket are compared with a few hubs, never
-with each other, so candidate pairs stay linear in the size of a group. Every candidate is confirmed on the full
-shingle sets.
+densification). Bands of four bins are bucket keys. Each document is compared with one hub of its buckets, not with their
+other members, so candidate pairs stay linear in the size of a group. That unites most groups. What is left are documents that
+still share a bucket with another group. They are joined on their rarest shingles, which finds every link between groups.
+Every candidate is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from quarry.llm.tables import stored
 from quarry.llm.words import LOWER, blocks, mix, split_words
 
 BINS, BAND = 128, 4
-HUBS = 8  # hubs of a bucket in the last round
+ROUNDS = 2  # in which each document is compared with one hub
 BROADCAST_IDS = 2_000_000  # 16 MB of ids
 
 
@@ -105,13 +106,15 @@ def _set_reader(width: int):
     return read
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The ``pairs (a, b)`` whose full shingle sets are similar enough."""
-    pairs = stored(pairs, "near-pairs")
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-ids")
+def _shingles(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """``doc_id, shingles``: the full shingle sets of some documents."""
     small = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    sets = stored(docs.join(small, "doc_id", "left_semi").mapInArrow(
+    return stored(docs.join(small, "doc_id", "left_semi").mapInArrow(
         _set_reader(width), "doc_id long, shingles array<long>"), "near-sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs (a, b)`` whose full shingle sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
@@ -119,27 +122,62 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
             .where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
 
 
-def _candidates(shared: DataFrame, components: DataFrame, hubs: int, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of a document and a hub of one of its buckets, once for each such bucket.
+def _grouped(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """``shared`` with the ``group`` of each document and the ``size`` of that group."""
+    sized = components.join(components.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component")
+    return shared.join(sized, shared.doc_id == sized.node, "left").select(
+        "doc_id", "n_shingles", "bands", F.coalesce("component", "doc_id").alias("group"), F.coalesce("size", F.lit(1)).alias("size"))
+
+
+def _hub_pairs(grouped: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of a document and the hub with which it shares most buckets.
 
-    Both carry their group, so a bucket whose members are all in one group yields nothing, and no pair is made
-    within a group. Set sizes that differ too much to be similar are left out as well.
+    A bucket has one hub, another one each ``turn``. Only the smaller group's members look for a hub in the larger, and set sizes that differ too much to
+    be similar are left out.
     """
-    sized = components.join(components.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component")
-    placed = shared.join(sized, shared.doc_id == sized.node, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group"), F.coalesce("size", F.lit(1)).alias("size"),
-        F.explode("bands").alias("band"))
-    rank = F.xxhash64("doc_id", "band")
-    hub = F.struct(rank.alias("rank"), F.col("doc_id").alias("hub"), "n_shingles", "group", "size")
-    chosen = (placed.groupBy("band", F.pmod(rank, F.lit(HUBS)).alias("slot"))
-              .agg(F.min(hub).alias("h"), F.min("group").alias("low"), F.max("group").alias("high"))
-              .groupBy("band").agg(F.slice(F.array_sort(F.collect_list("h")), 1, hubs).alias("hubs"),
-                                   F.min("low").alias("low"), F.max("high").alias("high"))
-              .where("low < high").select("band", "hubs"))
-    useful = F.filter("hubs", lambda h: (h["group"] != F.col("group")) & (F.col("size") <= h["size"]) & (
-        100 * F.least("n_shingles", h["n_shingles"]) >= percent * F.greatest("n_shingles", h["n_shingles"])))
-    return placed.join(chosen, "band").select(F.col("doc_id").alias("a"), F.explode(useful).alias("h")).select("a", "h.hub").toDF(
-        "a", "b")
+    placed = grouped.select("doc_id", "n_shingles", "group", "size", F.explode("bands").alias("band"))
+    hub = F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("rank"), F.col("doc_id").alias("hub"), "n_shingles", "group", "size")
+    chosen = (placed.groupBy("band").agg(F.min(hub).alias("h"), F.min("group").alias("low"), F.max("group").alias("high"))
+              .where("low < high").select("band", "h"))
+    similar_size = 100 * F.least("n_shingles", "h.n_shingles") >= percent * F.greatest("n_shingles", "h.n_shingles")
+    return (placed.join(chosen, "band").where((F.col("h.group") != F.col("group")) & (F.col("size") <= F.col("h.size")) & similar_size)
+            .groupBy(F.col("doc_id").alias("a"), F.col("h.hub").alias("b")).agg(F.count(F.lit(1)).alias("buckets"))
+            .groupBy("a").agg(F.max_by("b", F.struct("buckets", "b")).alias("b")))
+
+
+def _links_between_groups(docs: DataFrame, grouped: DataFrame, width: int, percent: int) -> DataFrame:
+    """Every link ``a, b`` between documents of different groups that share a bucket.
+
+    Shingles are ordered by rarity. If two sets are similar enough, the first shingle they share has few others before it in
+    either. So only the first ones are joined, and their places bound how much the sets can share. The group that has most
+    documents at a shingle is compared with the others only, never within itself.
+    """
+    buckets = grouped.select("doc_id", "group", F.explode("bands").alias("band"))
+    mixed = buckets.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    ids = stored(buckets.join(mixed, "band", "left_semi").select("doc_id", "group").distinct(), "near-undecided")
+    sets = _shingles(docs, ids.select("doc_id"), width)
+    each = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
+    ordered = (each.join(common, "shingle").groupBy("doc_id", "n").agg(F.sort_array(F.collect_list(F.struct("docs", "shingle"))).alias("s"))
+               .select("doc_id", "n", (F.col("n") - F.size("s")).alias("alone"), "s"))  # shingles of one document come first
+    first = F.slice("s", 1, F.greatest(F.lit(0), F.floor((100 - percent) * F.col("n") / 100).cast("int") + 1 - F.col("alone")))
+    listed = stored(ordered.select("doc_id", "n", "alone", F.posexplode(first).alias("at", "s")).join(ids, "doc_id").select(
+        "doc_id", "group", "n", (F.col("alone") + F.col("at")).alias("at"), "s.shingle"), "near-rarest")
+    largest = (listed.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("docs")).groupBy("shingle")
+               .agg(F.max(F.struct("docs", "group")).alias("m"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+               .select("shingle", F.col("m.group").alias("largest")))
+    left = listed.join(largest, "shingle").where(F.col("group") != F.col("largest")).drop("largest")
+    right = listed.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "group", "n", "at")))
+    most = F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at"))  # that both sets can have
+    pairs = (left.join(right.hint("merge"), "shingle")
+             .where((F.col("group") != F.col("other_group")) & ((100 + percent) * most >= percent * (F.col("n") + F.col("other_n"))))
+             .select(F.greatest("doc_id", "other_doc_id").alias("a"), F.least("doc_id", "other_doc_id").alias("b")).distinct())
+    return _confirmed(stored(pairs, "near-pairs"), sets, percent)
+
+
+def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
+    known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return stored(connected_components(known.union(links)), "near-components")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -150,9 +188,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     document). A text that is null or has no words has no shingles and is a group of its own, as is any
     document without a near copy. Equal sets form one class first; only one document of a class is compared.
 
-    Three rounds add links: each document's most promising hub, then one hub per bucket, then ``HUBS`` hubs
-    per bucket. From the second round on only documents not yet in one group are compared, and only the smaller group's
-    members look for a hub in the larger, so a lone hub isn't compared with a whole group.
+    Documents similar enough are linked if they share a bucket. Of those exactly at the threshold, fewer than one in a million
+    pairs share none.
     """
     docs = docs.select("doc_id", "text")
     sketches = stored(docs.mapInArrow(
@@ -165,16 +202,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     shared = stored(members.join(busy, "band").groupBy("doc_id", "n_shingles")
                     .agg(F.collect_list("band").alias("bands")), "near-buckets")
 
-    alone = shared.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
-    best = (_candidates(shared, alone, 1, percent).groupBy("a", "b").agg(F.count(F.lit(1)).alias("buckets"))
-            .groupBy("a").agg(F.max_by("b", F.struct("buckets", "b")).alias("b")))
-    components = stored(connected_components(_confirmed(best, docs, width, percent)), "near-components")
-    for hubs in (1, HUBS):
-        pairs = _candidates(shared, components, hubs, percent).select(
-            F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        found = _confirmed(pairs, docs, width, percent)
-        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        components = stored(connected_components(known.union(found)), "near-components")
+    components = shared.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
+    for turn in range(ROUNDS):
+        pairs = stored(_hub_pairs(_grouped(shared, components), turn, percent), "near-pairs")
+        sets = _shingles(docs, pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id"), width)
+        components = _joined(components, _confirmed(pairs, sets, percent))
+    components = _joined(components, _links_between_groups(docs, _grouped(shared, components), width, percent))
 
     by_class = (classes.join(components, classes.doc_id == components.node, "left")
                 .select("key_a", "key_b", F.coalesce("component", "doc_id").alias("component_id")))

@@ -46,6 +46,28 @@ def test_near_duplicates(docs, corpus, no_docs, width):
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
 
+def test_links_to_ordinary_members_of_a_large_group_are_found(spark):
+    """Documents that are near copies of one member each, and of no other, belong to its group."""
+    rnd = random.Random(5)
+    new = lambda: f"n{rnd.randrange(10**9)}"
+
+    def changed(text, n):
+        text = list(text)
+        for at in rnd.sample(range(0, len(text), 2), n):
+            text[at] = new()
+        return text
+    base = [new() for _ in range(200)]
+    members = [changed(base, 2) for _ in range(300)]
+    rows = [(100 + i, " ".join(m)) for i, m in enumerate(members)]
+    rows += [(i, " ".join(changed(rnd.choice(members), 9))) for i in range(40)]
+    sets = {i: set(zip(t.split(), t.split()[1:])) for i, t in rows}
+    near = lambda a, b: 100 * len(a & b) >= 80 * len(a | b)
+    linked = {i for i in range(40) if any(near(sets[i], sets[m]) for m in range(100, 400))}
+    got = by_id(near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2))
+    assert len(linked) > 20
+    assert {i for i, r in got.items() if r["component_id"] == min(linked)} == linked | set(range(100, 400))
+
+
 def test_pipeline_keeps_texts_with_scattered_changes(spark):
     text = [f"w{i}" for i in range(100)]
     changed = [f"other{i}" if i % 20 == 10 else w for i, w in enumerate(text)]
