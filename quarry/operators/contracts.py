@@ -9,7 +9,7 @@ Rules, as for a strict record loader:
 * a required field must be present and non-null; an optional one may be absent or null;
 * no key outside the contract may appear, at any depth;
 * integers and floats accept JSON numbers and numeric text (``"830"`` loads as 830); booleans are
-  never numbers;
+  never numbers, and a number with a fraction is no integer;
 * text must be JSON text, booleans JSON booleans, a map any JSON object, a list a JSON array whose
   elements all keep the element contract.
 
@@ -84,6 +84,11 @@ def _is_number(v: Column, kind: Column) -> Column:
     return (kind != "BOOLEAN") & ((kind != "STRING") | text.rlike(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"))
 
 
+def _is_whole(v: Column, kind: Column, value: Column) -> Column:
+    """Whether the integer ``value`` read from ``v`` is all of it: 2.0 is a whole number, 1.5 isn't."""
+    return value.isNotNull() & ((kind == "BIGINT") | (F.try_variant_get(v, "$", "double") == value))
+
+
 def type_ok(v: Column, t: FieldType) -> Column:
     """True when the non-null JSON value ``v`` keeps type ``t``."""
     if isinstance(t, Record):
@@ -100,7 +105,7 @@ def type_ok(v: Column, t: FieldType) -> Column:
     if t == "boolean":
         return _kind(v) == "BOOLEAN"
     if t == "long":
-        return (_kind(v) != "BOOLEAN") & F.try_variant_get(v, "$", "bigint").isNotNull()
+        return _is_number(v, _kind(v)) & _is_whole(v, _kind(v), F.try_variant_get(v, "$", "bigint"))
     if t == "double":
         return _is_number(v, _kind(v)) & F.try_variant_get(v, "$", "double").isNotNull()
     if t == "map":
@@ -228,7 +233,9 @@ def _typed_ok(k: Column, v: Column, x: Column, t: FieldType) -> Column:
         return k == "STRING"
     if t == "boolean":
         return k == "BOOLEAN"
-    if t in ("long", "double"):
+    if t == "long":
+        return _is_number(x, k) & _is_whole(x, k, v)
+    if t == "double":
         return _is_number(x, k) & v.isNotNull()
     if t == "map":
         return k.startswith("OBJECT")

@@ -31,7 +31,7 @@ from quarry.operators.relational import (
     overlay_increment,
     sized_broadcast,
 )
-from quarry.plans.listing_contract import ADVERTISEMENT, RAW_AD_COLUMNS
+from quarry.plans.listing_contract import ADVERTISEMENT, CITY, DISTRICT, RAW_AD_COLUMNS, RUBRIC
 
 # Parent categories whose child rubrics are crawled: real estate and holiday homes.
 CRAWL_PARENTS = (19, 3527)
@@ -377,66 +377,22 @@ def attribute_names(decoded: DataFrame) -> DataFrame:
     return decoded.select("rubric_id", "attribute").distinct()
 
 
-# ---------------------------------------------------------------- crawling the web API
-
-def crawl_listing_pages(spark, url: str, rubric_ids, load: str = FULL, attempts: int = 3, pause: float = 0.5,
-                        max_partitions: int = 4, ordering: str | None = None) -> DataFrame:
-    """Crawl the paged listings API per rubric: every page of a full load, page one of an incremental one.
-
-    ``url`` has ``{key}`` (the rubric) and ``{page}`` placeholders; ``ordering``, when given, is appended as
-    a query parameter so the increment's page one can be asked for newest first.
-    """
-    from quarry.sources.rest import scan_rest_paged
-
-    if ordering:
-        url = url + ("&" if "?" in url else "?") + f"ordering={ordering}"
-    pages = scan_rest_paged(spark, url, [str(r) for r in rubric_ids], full=(load == FULL), attempts=attempts,
-                            pause=pause, max_partitions=max_partitions)
-    return pages.select(
-        F.lit(load).alias("load"), F.col("key").cast("bigint").alias("rubric_id"), "page", "fetched_at",
-        "status", "body",
-    )
-
-
-def land_crawl(crawled: DataFrame, path: str) -> None:
-    """Land raw replies per load and rubric; each crawled rubric's folder is replaced whole."""
-    (
-        crawled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load", "rubric_id").parquet(path)
-    )
-
-
 # ---------------------------------------------------------------- master data from the web API
 
-def validate_documents(records: DataFrame, contract) -> tuple[DataFrame, DataFrame]:
-    """Split variant ``record`` rows into typed valid rows and rejects (``url``, ``record`` text, ``reason``)."""
-    checked = validate(records, "record", contract, "problems", "typed")
-    good = filter_computed(checked, F.size("problems") == 0, ["typed"]).select("typed.*")
-    bad = filter_computed(checked, F.size("problems") > 0).select(
-        "url", F.to_json("record").alias("record"), F.array_join("problems", "; ").alias("reason"))
-    return good, bad
-
-
-def masterdata_from_documents(rubric_docs: DataFrame, city_docs: DataFrame, district_docs: DataFrame):
-    """Validated rubrics (repeats across endpoints collapse), cities and districts, plus all rejects.
+def masterdata(records: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Validated ``rubric``, ``city`` and ``district`` tables from variant records, and the rejected ones with their reasons.
 
-    District documents may list districts directly or nest them per city under ``city_districts``; both
-    are flattened to one row per district.
+    ``records`` needs ``endpoint``, ``entity`` and ``record``. Records listed by several endpoints appear once.
     """
-    from quarry.plans.listing_contract import CITY, DISTRICT, RUBRIC
-    from quarry.sources.rest import document_records
-
-    rubrics, bad_r = validate_documents(document_records(rubric_docs), RUBRIC)
-    rubrics = rubrics.withColumn("is_service_rubric", F.coalesce("is_service_rubric", F.lit(False))).dropDuplicates(["id"])
-    cities, bad_c = validate_documents(document_records(city_docs), CITY)
-    nested = document_records(district_docs)
-    inner = F.try_variant_get(F.col("record"), "$.city_districts", "array<variant>")
-    flat = nested.select("url", F.explode(F.coalesce(inner, F.array(F.col("record")))).alias("record"))
-    districts, bad_d = validate_documents(flat, DISTRICT)
-    rejects = (bad_r.withColumn("entity", F.lit("rubric"))
-               .unionByName(bad_c.withColumn("entity", F.lit("city")))
-               .unionByName(bad_d.withColumn("entity", F.lit("district"))))
-    return rubrics, cities, districts, rejects
+    valid, rejected = {}, None
+    for entity, contract in {"rubric": RUBRIC, "city": CITY, "district": DISTRICT}.items():
+        checked = validate(records.where(F.col("entity") == entity), "record", contract, "problems", "typed")
+        valid[entity] = filter_computed(checked, F.size("problems") == 0, ["typed"]).select("typed.*").dropDuplicates(["id"])
+        bad = filter_computed(checked, F.size("problems") > 0).select(
+            "entity", "endpoint", F.to_json("record").alias("record"), F.array_join("problems", "; ").alias("reason"))
+        rejected = bad if rejected is None else rejected.unionByName(bad)
+    valid["rubric"] = valid["rubric"].withColumn("is_service_rubric", F.coalesce("is_service_rubric", F.lit(False)))
+    return valid, rejected
 
 
 # ---------------------------------------------------------------- crawl reconciliation

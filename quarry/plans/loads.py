@@ -147,42 +147,3 @@ __all__ = [
     "normalise_trip_file",
     "period_filter",
 ]
-
-
-# ---------------------------------------------------------------- downloading monthly files
-
-def monthly_file_entries(template: str, services, years, months) -> list[tuple[str, str]]:
-    """``(service/year/month, url)`` per month; ``template`` uses ``{service}``, ``{year}``, ``{month}``."""
-    return [
-        (f"{s}/{y}/{m}", template.format(service=s, year=y, month=m))
-        for s in services for y in years for m in months
-    ]
-
-
-def fetch_monthly_trip_files(spark: SparkSession, entries: list[tuple[str, str]], landing: str,
-                             attempts: int = 3, pause: float = 1.0, max_partitions: int = 8) -> DataFrame:
-    """Download monthly CSV files (plain or gzip) into ``landing/service=/year=/month=`` as gzip text.
-
-    Downloads are spread over at most ``max_partitions`` tasks (the concurrent request count), retried
-    after a pause, and landed line for line; a month downloaded again replaces only its own folder.
-    Returns the data rows (header lines excluded) landed per service, year and month.
-    """
-    from quarry.sources.rest import scan_url_lines
-
-    lines = scan_url_lines(spark, entries, attempts, pause, max_partitions)
-    parts = F.split("tag", "/")
-    tagged = lines.select(
-        parts[0].alias("service"), parts[1].cast("int").alias("year"), parts[2].cast("int").alias("month"),
-        "line_number", F.col("line").alias("value"),
-    )
-    (
-        tagged.sortWithinPartitions("service", "year", "month", "line_number").drop("line_number")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "gzip")
-        .partitionBy("service", "year", "month").text(landing)
-    )
-    # One URL is read by one task, so each landed file starts with its header line.
-    landed = spark.read.option("header", "true").csv(landing)
-    return (
-        landed.groupBy("service", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import parse_http_timestamp, strict_json
-from quarry.operators.contracts import Field, Record, validate
+from quarry.operators.contracts import Field, ListOf, Record, validate
 from quarry.operators.stats import exact_median
 from quarry.sources.files import scan_csv_typed
 from quarry.sources.sinks import sink_csv_gzip
@@ -46,3 +46,13 @@ def test_csv_reads_back_unchanged(spark, tmp_path):
     rows = [(1, "B001 "), (2, ""), (3, None), (4, ' "x", y'), (5, "plain")]
     sink_csv_gzip(spark.createDataFrame(rows, "i int, t string"), str(tmp_path / "out"))
     assert sorted(map(tuple, scan_csv_typed(spark, str(tmp_path / "out"), "i int, t string").collect())) == rows
+
+
+def test_integer_fields_reject_fractions(spark):
+    cases = {"1": True, "2.0": True, '"830"': True, "9007199254740993": True, "1.5": False, '"830.5"': False, "true": False}
+    rows = spark.createDataFrame([(i, f'{{"top": {v}, "list": [{v}]}}') for i, v in enumerate(cases)], "i int, j string").select(
+        "i", F.parse_json("j").alias("v"))
+    contract = Record("record", (Field("top", "long"), Field("list", ListOf("long"))))
+    checked = validate(rows, "v", contract).orderBy("i").select("problems").collect()
+    both = ["bad value for top", "bad value for list"]
+    assert [r["problems"] for r in checked] == [[] if good else both for good in cases.values()]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from quarry.runs import listings, streams, trips
+from quarry.runs import fetching, listings, streams, trips
 from tests.compare import diff, duck
 
 CASES = {
@@ -35,6 +35,7 @@ CASES = {
     "weekly_unshared_trips": (trips.weekly_unshared_trips, trips.WEEKLY_UNSHARED_TRIPS_SQL),
     "pickup_location_buckets": (trips.pickup_location_buckets, trips.PICKUP_LOCATION_BUCKETS_SQL),
     "trip_quality_report": (trips.trip_quality_report, trips.TRIP_QUALITY_REPORT_SQL),
+    "landed_trips_table": (fetching.landed_trips_table, fetching.LANDED_TRIPS_TABLE_SQL),
     "stg_rubrics": (listings.stg_rubrics, listings.STG_RUBRICS_SQL),
     "stg_cities": (listings.stg_cities, listings.STG_CITIES_SQL),
     "stg_districts": (listings.stg_districts, listings.STG_DISTRICTS_SQL),
