@@ -145,34 +145,46 @@ def _hub_pairs(grouped: DataFrame, turn: int, percent: int) -> DataFrame:
             .groupBy("a").agg(F.max_by("b", F.struct("buckets", "b")).alias("b")))
 
 
-def _links_between_groups(docs: DataFrame, grouped: DataFrame, width: int, percent: int) -> DataFrame:
-    """Every link ``a, b`` between documents of different groups that share a bucket.
+def _rarest_shingles(docs: DataFrame, grouped: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, n, at, shingle``: the rarest shingles of the documents that share a bucket with another group; and their sets.
 
-    Shingles are ordered by rarity. If two sets are similar enough, the first shingle they share has few others before it in
-    either. So only the first ones are joined, and their places bound how much the sets can share. The group that has most
-    documents at a shingle is compared with the others only, never within itself.
+    ``at`` counts the rarer shingles of the same document. If two sets are similar enough, the first shingle they share has few
+    others before it in either, so only the first ones are listed.
     """
     buckets = grouped.select("doc_id", "group", F.explode("bands").alias("band"))
     mixed = buckets.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    ids = stored(buckets.join(mixed, "band", "left_semi").select("doc_id", "group").distinct(), "near-undecided")
-    sets = _shingles(docs, ids.select("doc_id"), width)
+    ids = stored(buckets.join(mixed, "band", "left_semi").select("doc_id").distinct(), "near-undecided")
+    sets = _shingles(docs, ids, width)
     each = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
     ordered = (each.join(common, "shingle").groupBy("doc_id", "n").agg(F.sort_array(F.collect_list(F.struct("docs", "shingle"))).alias("s"))
                .select("doc_id", "n", (F.col("n") - F.size("s")).alias("alone"), "s"))  # shingles of one document come first
     first = F.slice("s", 1, F.greatest(F.lit(0), F.floor((100 - percent) * F.col("n") / 100).cast("int") + 1 - F.col("alone")))
-    listed = stored(ordered.select("doc_id", "n", "alone", F.posexplode(first).alias("at", "s")).join(ids, "doc_id").select(
-        "doc_id", "group", "n", (F.col("alone") + F.col("at")).alias("at"), "s.shingle"), "near-rarest")
-    largest = (listed.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("docs")).groupBy("shingle")
-               .agg(F.max(F.struct("docs", "group")).alias("m"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-               .select("shingle", F.col("m.group").alias("largest")))
-    left = listed.join(largest, "shingle").where(F.col("group") != F.col("largest")).drop("largest")
-    right = listed.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "group", "n", "at")))
+    listed = ordered.select("doc_id", "n", "alone", F.posexplode(first).alias("at", "s")).select(
+        "doc_id", "n", (F.col("alone") + F.col("at")).alias("at"), "s.shingle")
+    return stored(listed, "near-rarest"), sets
+
+
+def _pairs_between_groups(listed: DataFrame, components: DataFrame, percent: int, every: bool) -> DataFrame:
+    """Pairs ``a, b`` of different groups that share a rare shingle, as far as its place in both lets them be similar.
+
+    The group that has most documents at a shingle is compared with the others only, never within itself. Without ``every``,
+    only one of its documents is, that with the fewest rarer shingles: so most documents join it at the cost of one pair for
+    each shingle, and few are left to be compared with all.
+    """
+    grouped = listed.join(components.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").select(
+        *listed.columns, F.coalesce("component", "doc_id").alias("group"))
+    one = F.min(F.struct("at", F.xxhash64("doc_id", "shingle").alias("order"), "doc_id", "n")).alias("one")
+    largest = (grouped.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("docs"), one).groupBy("shingle")
+               .agg(F.max(F.struct("docs", "group", "one")).alias("m"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+               .select("shingle", "m.group", "m.one"))
+    others = grouped.join(largest.select("shingle", F.col("group").alias("largest")), "shingle").where("group <> largest")
+    right = grouped if every else largest.select("shingle", "group", "one.doc_id", "one.n", "one.at")
+    right = right.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "group", "n", "at")))
     most = F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at"))  # that both sets can have
-    pairs = (left.join(right.hint("merge"), "shingle")
-             .where((F.col("group") != F.col("other_group")) & ((100 + percent) * most >= percent * (F.col("n") + F.col("other_n"))))
-             .select(F.greatest("doc_id", "other_doc_id").alias("a"), F.least("doc_id", "other_doc_id").alias("b")).distinct())
-    return _confirmed(stored(pairs, "near-pairs"), sets, percent)
+    return (others.join(right.hint("merge"), "shingle")
+            .where((F.col("group") != F.col("other_group")) & ((100 + percent) * most >= percent * (F.col("n") + F.col("other_n"))))
+            .select(F.greatest("doc_id", "other_doc_id").alias("a"), F.least("doc_id", "other_doc_id").alias("b")).distinct())
 
 
 def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
@@ -207,7 +219,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         pairs = stored(_hub_pairs(_grouped(shared, components), turn, percent), "near-pairs")
         sets = _shingles(docs, pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id"), width)
         components = _joined(components, _confirmed(pairs, sets, percent))
-    components = _joined(components, _links_between_groups(docs, _grouped(shared, components), width, percent))
+    listed, sets = _rarest_shingles(docs, _grouped(shared, components), width, percent)
+    for every in (False, True):
+        pairs = stored(_pairs_between_groups(listed, components, percent, every), "near-pairs")
+        components = _joined(components, _confirmed(pairs, sets, percent))
 
     by_class = (classes.join(components, classes.doc_id == components.node, "left")
                 .select("key_a", "key_b", F.coalesce("component", "doc_id").alias("component_id")))
