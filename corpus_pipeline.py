@@ -45,9 +45,12 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each time the mix reads a document, in order of training time, with the words to take."""
+    """One row for each time the mix reads a document, in order of training time, with the words to take.
+
+    Columns ``taken`` and ``position`` that the documents have already are replaced.
+    """
     mix = mixing.mix_sources(docs).select("doc_id", F.inline("passes")).select("doc_id", "taken", "position")
-    return docs.join(mix, "doc_id").orderBy("position", "doc_id")
+    return docs.drop("taken", "position").join(mix, "doc_id").orderBy("position", "doc_id")
 
 
 STAGES = [
