@@ -1,8 +1,10 @@
 """Remove runs of lines that the corpus repeats.
 
-Every two neighbouring lines are a pair. A pair that occurred earlier marks both its lines, so a repeated run is marked
-from its first line to its last, however short it is and wherever it stands. Hashes find the pairs that may repeat; only
-those are compared, by their bytes.
+Each text is cut into chunks at borders that its own lines choose: a rolling hash over the hashes of the last few lines
+marks one place in ``CHUNK``. An inserted line moves only the borders next to it, so a repeated passage has the same
+chunks wherever it stands. Chunks that occurred earlier go whole. A repeated run seldom begins and ends at a border, so
+each two neighbouring lines of the chunks that are left are compared too, which extends every match to the ends of its
+run and finds runs shorter than a chunk. Hashes only find candidates; what goes is compared by its bytes.
 """
 
 from __future__ import annotations
@@ -13,15 +15,71 @@ from pyspark.sql import functions as F
 from quarry.llm.expressions import SPACES, bound
 from quarry.llm.tables import broadcast_up_to, stored
 
-HASHES_BROADCAST = 1_000_000  # hashes of repeated pairs, 8 MB
+CHUNK = 8  # lines between two borders, on average
+REACH = 3  # lines that decide on a border
+HASHES_BROADCAST = 1_000_000  # hashes of repeated chunks or pairs, 8 MB
 
 
-def _pairs(docs: DataFrame) -> DataFrame:
-    """``doc_id, at, pair``: each two neighbouring lines that aren't both blank, and the place of the first."""
-    pairs = bound(F.split("text", "\n"), lambda x: F.transform(
+def _rolled(hashes: Column, at: Column) -> Column:
+    """Cyclic rolling hash of the ``REACH`` line hashes that end at ``at``."""
+    turned = [F.coalesce(F.get(hashes, at - k), F.lit(0).cast("long")) for k in range(REACH)]
+    out = turned[0]
+    for k, h in enumerate(turned[1:], 1):
+        out = out.bitwiseXOR(F.shiftleft(h, k).bitwiseOR(F.shiftrightunsigned(h, 64 - k)))
+    return out
+
+
+def borders(lines: Column) -> Column:
+    """Places of the lines that begin a chunk, and the last line's. ``lines`` has two lines or more."""
+    return bound(F.transform(lines, lambda x: F.xxhash64(x)), lambda hashes: F.filter(
+        F.sequence(F.lit(0), F.size(hashes) - 1),
+        lambda i: (i == 0) | (i == F.size(hashes) - 1) | (F.pmod(F.xxhash64(_rolled(hashes, i)), F.lit(CHUNK)) == 0)))
+
+
+def _chunks(docs: DataFrame) -> DataFrame:
+    """``doc_id, at, chunk, h``: the chunks of each text, the place of their first line, and their hash.
+
+    A chunk ends with the line that begins the next one, so that each two neighbouring lines are in one chunk.
+    """
+    cut = bound(F.split("text", "\n"), lambda x: bound(borders(x), lambda b: F.transform(
+        F.slice(b, 1, F.size(b) - 1), lambda start, k: F.struct(
+            start.alias("at"), F.array_join(F.slice(x, start + 1, F.get(b, k + 1) - start + 1), "\n").alias("chunk")))))
+    return (docs.where("doc_id IS NOT NULL AND instr(text, '\n') > 0").select("doc_id", F.inline(cut))
+            .withColumn("h", F.xxhash64("chunk")))
+
+
+def _pairs(chunks: DataFrame) -> DataFrame:
+    """``doc_id, at, pair, h``: each two neighbouring lines that aren't both blank, and the place of the first."""
+    pairs = bound(F.split("chunk", "\n"), lambda x: F.transform(
         F.slice(x, 1, F.size(x) - 1), lambda line, i: F.concat(line, F.lit("\n"), F.get(x, i + 1))))
-    return (docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.posexplode(pairs).alias("at", "pair"))
-            .where(F.btrim("pair", F.lit(SPACES)) != ""))
+    return (chunks.select("doc_id", "at", F.posexplode(pairs).alias("i", "pair"))
+            .where(F.btrim("pair", F.lit(SPACES)) != "")
+            .select("doc_id", (F.col("at") + F.col("i")).alias("at"), "pair", F.xxhash64("pair").alias("h")))
+
+
+def _busy(hashed: DataFrame, name: str) -> DataFrame:
+    """Values of ``h`` that occur more than once."""
+    counted = hashed.groupBy("h").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h")
+    return broadcast_up_to(stored(counted, name), HASHES_BROADCAST)
+
+
+def _first(found: DataFrame, value: str) -> DataFrame:
+    """``value, doc_id, at``: where each distinct value stands first."""
+    return found.groupBy(value).agg(F.min(F.struct("doc_id", "at")).alias("p")).select(value, "p.*")
+
+
+def _later(found: DataFrame, first: DataFrame, lines: Column) -> DataFrame:
+    """``doc_id, gone``: the places ``lines`` of all occurrences but the first ones."""
+    places = found.select("doc_id", "at", lines.alias("gone")).join(first.select("doc_id", "at"), ["doc_id", "at"], "left_anti")
+    return places.select("doc_id", "gone")
+
+
+def _chunk_lines() -> Column:
+    """Places of a chunk's lines, but for blank ones between blank ones."""
+    return bound(F.transform(F.split("chunk", "\n"), lambda x: F.btrim(x, F.lit(SPACES)) == ""), lambda blank: F.transform(
+        F.filter(F.sequence(F.lit(0), F.size(blank) - 1), lambda i: ~(
+            F.get(blank, i) & F.coalesce(F.get(blank, i - 1), F.lit(True)) & F.coalesce(F.get(blank, i + 1), F.lit(True)))),
+        lambda i: i + F.col("at")))
 
 
 def _without(lines: Column, gone: Column) -> Column:
@@ -41,16 +99,16 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     becomes empty. Rows without an id are not compared and keep their text.
     """
     docs = docs.select("doc_id", "text")
-    pair_hash = F.xxhash64("pair")
-    busy = stored(_pairs(docs).groupBy(pair_hash.alias("h")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h"),
-                  "line-hashes")
-    again = stored(_pairs(docs).withColumn("h", pair_hash).join(broadcast_up_to(busy, HASHES_BROADCAST), "h", "left_semi")
-                   .select("doc_id", "at", "pair"), "line-pairs")
-    first = again.groupBy("pair").agg(F.min(F.struct("doc_id", "at")).alias("p")).select("p.*", F.lit(True).alias("first"))
-    places = again.select("doc_id", "at", F.lit(False).alias("first")).union(first)
-    repeats = (places.groupBy("doc_id", "at").agg(F.max("first").alias("first")).where("NOT first")
-               .groupBy("doc_id").agg(F.collect_list("at").alias("at"))
-               .select("doc_id", F.array_distinct(F.concat("at", F.transform("at", lambda i: i + 1))).alias("gone")))
+    busy = _busy(_chunks(docs), "chunk-hashes")
+    again = stored(_chunks(docs).join(busy, "h", "left_semi").drop("h"), "line-chunks")
+    first = stored(_first(again, "chunk"), "first-chunks")
+    # A chunk's first occurrence has the first occurrence of each of its lines that later copies could repeat.
+    pairs = _pairs(_chunks(docs).join(busy, "h", "left_anti").select("doc_id", "at", "chunk")
+                   .unionByName(first))
+    pairs_again = stored(pairs.join(_busy(pairs, "line-hashes"), "h", "left_semi").drop("h"), "line-pairs")
+    repeats = (_later(again, first, _chunk_lines())
+               .union(_later(pairs_again, _first(pairs_again, "pair"), F.array(F.col("at"), F.col("at") + 1)))
+               .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone")))
     lines = F.split("text", "\n")
     gone = F.coalesce("gone", F.array().cast("array<int>"))
     left = F.when(F.size(gone) == 0, F.col("text")).otherwise(F.array_join(_without(lines, gone), "\n"))

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quarry.llm import (decontamination, language, line_dedup, mixing, near_dedup, quality, substring_dedup, token_counts,
@@ -152,6 +153,35 @@ def test_whole_repeated_runs_go(spark):
     assert (got[None]["text"], got[None]["n_removed"]) == (rows[0][1], 0)
 
 
+def test_an_inserted_line_moves_only_nearby_borders(spark):
+    rnd = random.Random(8)
+    lines = [f"line {rnd.random()}" for _ in range(400)]
+    texts = [(0, lines), (1, [*lines[:200], "inserted", *lines[200:]])]
+    got = dict(spark.createDataFrame(texts, "i int, lines array<string>").select("i", line_dedup.borders(F.col("lines"))).collect())
+    before = {lines[i] for i in got[0]}
+    after = {texts[1][1][i] for i in got[1]}
+    assert 25 < len(before) < 100
+    assert before ^ after <= {"inserted", *lines[200:200 + line_dedup.REACH]}
+
+
+def test_blank_lines_and_copies_within_one_text(spark):
+    """Repeated runs go as comparing each two lines says, wherever the borders fall."""
+    rnd = random.Random(4)
+    rows, seen = [], set()
+    runs = [[rnd.choice(["", " ", "", f"{r} {i}"]) for i in range(60)] for r in range(4)]
+    for d in range(20):
+        cut = [r[rnd.randrange(30):rnd.randrange(30, 61)] for r in rnd.choices(runs, k=3)]
+        rows.append((d, "\n".join(x for run in cut for x in [f"own {d}", *run])))
+    got = by_id(line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    for d, text in rows:
+        lines, gone = text.split("\n"), set()
+        for i, pair in enumerate(zip(lines, lines[1:])):
+            if "".join(pair).strip():
+                gone |= {i, i + 1} if pair in seen else set()
+                seen.add(pair)
+        assert got[d]["text"] == "\n".join(x for i, x in enumerate(lines) if i not in gone)
+
+
 def test_mix_meets_targets(docs, corpus, no_docs):
     size = Counter()
     for _, text, source in corpus:
