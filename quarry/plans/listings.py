@@ -162,18 +162,52 @@ def raw_advertisements(checked: DataFrame) -> DataFrame:
     return valid_ads(checked).select("load", *RAW_AD_COLUMNS)
 
 
+def _reject_fields() -> list:
+    """The rejected record as text and why it was rejected."""
+    page_reason = (F.when(F.try_parse_json("page_body").isNull(), F.lit("body is not valid JSON"))
+                   .otherwise(F.lit("body has no results array")))
+    return [
+        F.coalesce(F.col("page_body"), F.to_json("element")).alias("record"),
+        F.when(F.col("page_body").isNotNull(), page_reason).otherwise(F.array_join("problems", "; ")).alias("reason"),
+    ]
+
+
 def rejected_ad_records(pages: DataFrame, catalog: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     """Invalid ads (with their position) and crawl pages whose body has no results array (position null)."""
     checked = checked if checked is not None else checked_ads(pages, catalog)
     bad = filter_computed(checked, F.size("problems") > 0,
                           ["page_id", "load", "rubric_id", "page", "position", "page_body", "element", "problems"])
-    page_reason = (F.when(F.try_parse_json("page_body").isNull(), F.lit("body is not valid JSON"))
-                   .otherwise(F.lit("body has no results array")))
-    return bad.select(
-        "page_id", "load", "rubric_id", "page", F.col("position").cast("int").alias("position"),
-        F.coalesce(F.col("page_body"), F.to_json("element")).alias("record"),
-        F.when(F.col("page_body").isNotNull(), page_reason).otherwise(F.array_join("problems", "; ")).alias("reason"),
-    )
+    return bad.select("page_id", "load", "rubric_id", "page", F.col("position").cast("int").alias("position"), *_reject_fields())
+
+
+# How the outcomes of a contract check are stored: valid ads apart from rejects, each by load and rubric.
+OUTCOME_FOLDERS = ("outcome", "load", "rubric_part")
+
+
+def ad_outcomes(checked: DataFrame) -> DataFrame:
+    """Valid and rejected records in one table to be written by ``OUTCOME_FOLDERS``, so that one check gives both.
+
+    A valid record has its typed fields in ``ad``, a rejected one its text and reason in ``reject``.
+    """
+    valid = F.size("problems") == 0
+    return checked.select(
+        F.when(valid, F.lit("valid")).otherwise(F.lit("rejected")).alias("outcome"), "load",
+        F.when(valid, F.col("ad.rubric")).otherwise(F.col("rubric_id")).alias("rubric_part"),
+        "page_id", "rubric_id", "page", "position", F.when(valid, F.col("ad")).alias("ad"),
+        F.when(~valid, F.struct(*_reject_fields())).alias("reject"))
+
+
+def stored_ads(outcomes: DataFrame) -> DataFrame:
+    """The valid ads of stored outcomes, as :func:`valid_ads` returns them; no file of rejects is read."""
+    return outcomes.where("outcome = 'valid'").select(
+        "load", "page_id", F.col("rubric_id").alias("page_rubric_id"), "page", "position",
+        *[F.col(f"ad.{c}").alias(c) for c in RAW_AD_COLUMNS])
+
+
+def stored_rejects(outcomes: DataFrame) -> DataFrame:
+    """The rejects of stored outcomes, as :func:`rejected_ad_records` returns them."""
+    return outcomes.where("outcome = 'rejected'").select(
+        "page_id", "load", "rubric_id", "page", F.col("position").cast("int").alias("position"), "reject.*")
 
 
 # ---------------------------------------------------------------- extracts of valid ads
@@ -350,31 +384,38 @@ def decoded_attributes_long(ads: DataFrame, features: DataFrame, keep_bare: bool
     )
 
 
-def advertisement_attributes(decoded: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Wide attributes: one row per ad, one column per attribute name in ``names``, null where absent.
+def attribute_columns(names: Sequence[str]) -> dict[str, str]:
+    """A column for each attribute name, none of them equal but for case to another or to the id columns.
 
-    Each ad's attributes are gathered into one small array (bounded by the attributes of one ad) and read
-    out by name, so the width is a projection rather than a pivot over the whole table.
+    In code-point order, the first of several such names keeps it; the others get ``_2``, ``_3`` and so on, the first
+    that is free. An empty name becomes ``unnamed``.
     """
-    per_ad = decoded.groupBy("advertisement_id", "rubric_id").agg(
-        F.collect_list(F.struct("attribute", "value")).alias("__attrs")
-    )
-    return per_ad.select(
-        "advertisement_id", "rubric_id",
-        *[_attribute_value("__attrs", n).alias(n) for n in names],
-    )
+    columns, used = {}, {"advertisement_id", "rubric_id"}
+    given = {n.lower() for n in names}
+    for name in sorted(names):
+        column, k = name or "unnamed", 1
+        while column.lower() in used or (column != name and column.lower() in given):
+            k += 1
+            column = f"{name or 'unnamed'}_{k}"
+        columns[name] = column
+        used.add(column.lower())
+    return columns
+
+
+def advertisement_attributes(decoded: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Wide attributes: one row per ad and one column for each attribute in ``columns`` (see :func:`attribute_columns`).
+
+    Attributes are null where an ad has none. An ad's attributes become one small map (bounded by the attributes of one
+    ad) and are read out by name, so the width is a projection rather than a pivot over the whole table.
+    """
+    named = F.when(F.col("attribute").isNotNull(), F.struct("attribute", "value"))  # null for an ad without attributes
+    per_ad = decoded.groupBy("advertisement_id", "rubric_id").agg(F.collect_list(named).alias("__attrs"))
+    return per_ad.select("advertisement_id", "rubric_id",
+                         *[_attribute_value("__attrs", n).alias(c) for n, c in columns.items()])
 
 
 def _attribute_value(entries: str, name: str):
-    def is_name(x):
-        return x["attribute"] == name
-
-    return F.get(F.filter(entries, is_name), 0)["value"]
-
-
-def attribute_names(decoded: DataFrame) -> DataFrame:
-    """Distinct (rubric, attribute) pairs: the columns of each rubric's wide table."""
-    return decoded.select("rubric_id", "attribute").distinct()
+    return F.get(F.filter(entries, lambda x: x["attribute"] == name), 0)["value"]
 
 
 # ---------------------------------------------------------------- master data from the web API
@@ -400,31 +441,24 @@ def masterdata(records: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
 def listing_load_report(pages: DataFrame, catalog: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     """Per load and crawl rubric: fetches, failed fetches, pages, unparsable pages, ads, valid, rejected.
 
-    Each figure is an aggregate keyed by (load, rubric_id); the joins combine a few rows per rubric.
+    Fetches and pages are counted without their bodies; everything else comes from one contract check.
     """
     crawl = sized_broadcast(crawl_rubric_ids(catalog))
     fetched = pages.join(crawl, "rubric_id", "left_semi").groupBy("load", "rubric_id").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.sum((F.col("status") != 200).cast("bigint")).alias("failed_fetches"),
-    )
-    parsed = parse_pages(crawl_pages(pages, catalog)).groupBy("load", "rubric_id").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.sum(F.col("results").isNull().cast("bigint")).alias("unparsable_pages"),
-        F.sum(F.coalesce(F.size("results"), F.lit(0))).cast("bigint").alias("ads"),
+        F.count_distinct(F.when(F.col("status") == 200, F.col("page"))).alias("pages"),
     )
     checked = checked if checked is not None else checked_ads(pages, catalog)
-    outcome = checked.where(F.col("position").isNotNull()).groupBy("load", "rubric_id").agg(
-        F.sum((F.size("problems") == 0).cast("bigint")).alias("valid_ads"),
-        F.sum((F.size("problems") > 0).cast("bigint")).alias("rejected_ads"),
-        F.count_distinct(F.when(F.size("problems") == 0, F.col("ad.id"))).alias("distinct_valid_ids"),
-    )
-    zero = {"pages": 0, "unparsable_pages": 0, "ads": 0, "valid_ads": 0, "rejected_ads": 0, "distinct_valid_ids": 0}
-    return (
-        fetched.join(parsed, ["load", "rubric_id"], "left").join(outcome, ["load", "rubric_id"], "left")
-        .fillna(zero)
-        .select("load", "rubric_id", "fetches", "failed_fetches", "pages", "unparsable_pages", "ads",
-                "valid_ads", "rejected_ads", "distinct_valid_ids")
+    is_ad, valid = F.col("position").isNotNull(), F.size("problems") == 0
+    outcome = checked.groupBy("load", "rubric_id").agg(
+        F.count_if(~is_ad).alias("unparsable_pages"), F.count_if(is_ad).alias("ads"),
+        F.count_if(is_ad & valid).alias("valid_ads"), F.count_if(is_ad & ~valid).alias("rejected_ads"),
+        F.count_distinct(F.when(valid, F.col("ad.id"))).alias("distinct_valid_ids"),
     )
+    counted = ["unparsable_pages", "ads", "valid_ads", "rejected_ads", "distinct_valid_ids"]
+    return fetched.join(outcome, ["load", "rubric_id"], "left").fillna(0, counted).select(
+        "load", "rubric_id", "fetches", "failed_fetches", "pages", *counted)
 
 
 # ---------------------------------------------------------------- price changes

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,20 +77,14 @@ def land_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_advertisements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid ads written per load and rubric, with the rejects table beside them.
+    """Valid ads written per load and rubric, with the rejects beside them, from one contract check.
 
-    The folder is replaced whole, so a rubric that has emptied leaves no stale files.
+    Each run writes a folder of its own, so a rubric that has emptied leaves no stale files.
     """
     path = run_folder(spark, "raw_advertisements")
-    pages, catalog = _pages(spark, data_dir), _catalog(spark, data_dir)
-    # Both outputs come from one contract check; the cache keeps its lineage, so lost blocks are recomputed.
-    checked = L.checked_ads(pages, catalog).persist(StorageLevel.MEMORY_AND_DISK)
-    ads = L.raw_advertisements(checked)
-    (ads.withColumn("rubric_part", F.col("rubric")).hint("rebalance", "load", "rubric_part")
-     .write.mode("overwrite").partitionBy("load", "rubric_part").parquet(f"{path}/ads"))
-    L.rejected_ad_records(pages, catalog, checked).write.mode("overwrite").parquet(f"{path}/rejects")
-    checked.unpersist()
-    return spark.read.parquet(f"{path}/ads").select(*ads.columns)
+    outcomes = L.ad_outcomes(L.checked_ads(_pages(spark, data_dir), _catalog(spark, data_dir)))
+    outcomes.write.partitionBy(*L.OUTCOME_FOLDERS).parquet(path)
+    return L.stored_ads(spark.read.schema(outcomes.schema).parquet(path)).select("load", *L.RAW_AD_COLUMNS)
 
 
 def rejected_ad_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,20 +145,28 @@ def decoded_attributes_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advertisement_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide attribute table, written with one folder per rubric.
+    """A wide attribute table for each rubric, whose files have only the attributes seen in it; returns all of them.
 
-    The column list is the distinct attribute names seen, gathered from a distinct aggregate (its size is
-    the number of attribute names, not of ads).
+    Decoded attributes are stored by rubric first. Each rubric's table then reads its own part, so every attribute is
+    read once; there are as many writes as the catalogue has crawled rubrics.
     """
     features = L.stg_rubric_features(_catalog(spark, data_dir))
-    decoded = _table(spark, L.decoded_attributes_long(_valid(spark, data_dir, L.FULL), features, keep_bare=True),
-                     "ad_attributes")  # read twice: for the names and for the values
-    names = sorted(r["attribute"] for r in decoded.select("attribute").distinct().collect() if r["attribute"])
-    wide = L.advertisement_attributes(decoded, names)
-    path = run_folder(spark, "advertisement_attributes")
-    (wide.withColumn("rubric_part", F.col("rubric_id")).hint("rebalance", "rubric_part")
-     .write.mode("overwrite").partitionBy("rubric_part").parquet(path))
-    return spark.read.parquet(path).select(*wide.columns)
+    path, stored = (run_folder(spark, name) for name in ("advertisement_attributes", "decoded_attributes"))
+    decoded = L.decoded_attributes_long(_valid(spark, data_dir, L.FULL), features, keep_bare=True)
+    decoded.withColumn("rubric_part", F.col("rubric_id")).write.partitionBy("rubric_part").parquet(stored)
+    decoded = spark.read.schema("advertisement_id long, rubric_id long, attribute string, value string, rubric_part long"
+                                ).parquet(stored)
+    seen = decoded.groupBy("rubric_part").agg(F.collect_set("attribute").alias("names")).collect()  # a few names a rubric
+    columns = L.attribute_columns({n for r in seen for n in r["names"]})
+    for r in seen:
+        own = {n: c for n, c in columns.items() if n in r["names"]}
+        L.advertisement_attributes(decoded.where(F.col("rubric_part") == r["rubric_part"]), own).write.parquet(
+            f"{path}/rubric_part={r['rubric_part']}")
+    schema = ", ".join(["advertisement_id long", "rubric_id long",
+                        *(f"`{c.replace('`', '``')}` string" for c in columns.values())])
+    if not seen:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, rubric_part long").parquet(path).drop("rubric_part")
 
 
 # ---------------------------------------------------------------- mart

@@ -5,12 +5,14 @@ All ads, users and phone numbers below are made up for the tests.
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import listings as L
 from quarry.plans.listing_contract import ADVERTISEMENT
+from quarry.runs import listings as runs
 
 CATALOG_SCHEMA = (
     "id bigint, parent_id bigint, name string, slug string, path string, "
@@ -227,3 +229,23 @@ def test_price_per_square_metre_takes_current_ads(spark, catalog):
     got = L.price_per_square_metre(L.valid_ads(L.checked_ads(pages_df(spark, rows), catalog)), cities, catalog).collect()
     # City 1 has 8, 2, 3 and 2 a square metre: the middle ones are 2 and 3.
     assert sorted(got) == [(1, "C", 2191, names[2191], 4, 2.5), (2, "D", 2191, names[2191], 1, 4.0)]
+
+
+def test_each_rubric_has_its_own_attribute_columns(spark, tmp_path):
+    """Attribute names that differ by case only, or that an id column has, get columns of their own."""
+    assert L.attribute_columns(["area", "Area", "rubric_id", "area_2", "", "floor"]) == {
+        "": "unnamed", "Area": "Area", "area": "area_3", "area_2": "area_2", "floor": "floor", "rubric_id": "rubric_id_2"}
+    catalog = spark.createDataFrame([(i, 19, "n", "s", "p", []) for i in (1, 2)], CATALOG_SCHEMA)
+    ads = [ad(1, rubric=1, attrs={"attrs__area": "5", "attrs__Area": 6, "attrs__rubric-id": "x"}),
+           ad(2, rubric=2, attrs={"attrs__floor": "3"}), ad(3, rubric=2, attrs={})]
+    pages_df(spark, [(1, "full", 1, 1, T0, 200, page_body(ads[0])),
+                     (2, "full", 2, 1, T0, 200, page_body(*ads[1:]))]
+             ).write.parquet(str(tmp_path / "listing_pages.parquet"))
+    catalog.write.parquet(str(tmp_path / "rubric_catalog.parquet"))
+    got = runs.advertisement_attributes(spark, str(tmp_path))
+    assert {tuple(r.asDict().items()) for r in got.collect()} == {
+        (("advertisement_id", i), ("rubric_id", r), ("Area", a), ("area_2", b), ("floor", c), ("rubric_id_2", d))
+        for i, r, a, b, c, d in [(1, 1, "6", "5", None, "x"), (2, 2, None, None, "3", None), (3, 2, None, None, None, None)]}
+    files = {re.search(r"rubric_part=(\d)", f)[1]: spark.read.parquet(f).columns for f in got.inputFiles()}
+    assert files == {"1": ["advertisement_id", "rubric_id", "Area", "area_2", "rubric_id_2"],
+                     "2": ["advertisement_id", "rubric_id", "floor"]}

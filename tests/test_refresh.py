@@ -1,5 +1,8 @@
 """The refresh modes rebuild the same mart as the direct plan, and a repeated refresh changes nothing."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from quarry.plans import listings as L
 from quarry.plans import refresh
 from quarry.sources.files import read_table
@@ -12,7 +15,7 @@ def test_refresh_mart_equals_direct_plan_and_is_repeatable(spark, data_root, tmp
     root = str(tmp_path / "listings")
     for mode in refresh.MODES:
         refresh.refresh_listings(spark, root, mode, *args)
-    mart = spark.read.parquet(f"{root}/analytic/advertisement").select(*L.MART_COLUMNS)
+    mart = refresh.read_table(spark, root, "analytic/advertisement").select(*L.MART_COLUMNS)
 
     valid = L.valid_ads(L.checked_ads(t["listing_pages"], t["rubric_catalog"]))
     direct = L.analytic_advertisement(
@@ -23,7 +26,7 @@ def test_refresh_mart_equals_direct_plan_and_is_repeatable(spark, data_root, tmp
     assert got == sorted(map(tuple, direct.collect()), key=repr)
 
     refresh.refresh_listings(spark, root, "incremental", *args)
-    again = sorted(map(tuple, spark.read.parquet(f"{root}/analytic/advertisement").select(*L.MART_COLUMNS).collect()), key=repr)
+    again = sorted(map(tuple, refresh.read_table(spark, root, "analytic/advertisement").select(*L.MART_COLUMNS).collect()), key=repr)
     assert again == got
 
 
@@ -43,10 +46,46 @@ def test_second_full_crawl_replaces_the_first(spark, data_root, tmp_path):
     root = str(tmp_path / "listings")
     refresh.refresh_listings(spark, root, "masterdata", pages, *catalogs)
     refresh.refresh_listings(spark, root, "full", pages, *catalogs)
-    raw = spark.read.parquet(f"{root}/raw/full/ads")
+    raw = L.stored_ads(refresh.read_table(spark, root, "raw/full"))
     rubric = raw.groupBy("rubric").count().orderBy("count").first()["rubric"]
-    before = spark.read.parquet(f"{root}/analytic/advertisement").count()
+    before = refresh.read_table(spark, root, "analytic/advertisement").count()
     refresh.refresh_listings(spark, root, "full", pages.where(f"rubric_id = {rubric}"), *catalogs)
-    left = {r["rubric"] for r in spark.read.parquet(f"{root}/raw/full/ads").select("rubric").distinct().collect()}
+    left = {r["rubric"] for r in L.stored_ads(refresh.read_table(spark, root, "raw/full")).select("rubric").distinct().collect()}
     assert left == {rubric}
-    assert spark.read.parquet(f"{root}/analytic/advertisement").count() < before
+    assert refresh.read_table(spark, root, "analytic/advertisement").count() < before
+
+
+def test_failed_refresh_leaves_every_table_readable(spark, data_root, tmp_path, monkeypatch):
+    data = f"{data_root}/sf0.001"
+    pages, *catalogs = [read_table(spark, data, n)
+                        for n in ("listing_pages", "rubric_catalog", "city_catalog", "district_catalog")]
+    root = str(tmp_path / "listings")
+    refresh.refresh_listings(spark, root, "masterdata", pages, *catalogs)
+    refresh.refresh_listings(spark, root, "full", pages, *catalogs)
+    read = lambda: {t: refresh.read_table(spark, root, t).count()
+                    for t in ("raw/full", "stg/full/user", "core/advertisement", "analytic/advertisement")}
+    before = read()
+    largest = L.stored_ads(refresh.read_table(spark, root, "raw/full")).groupBy("rubric").count().orderBy(F.desc("count")).first()
+    smaller = pages.where(F.col("rubric_id") == largest["rubric"])
+
+    def fail(*tables):
+        raise OSError("lost the connection")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(L, "analytic_advertisement", fail)
+        with pytest.raises(OSError):
+            refresh.refresh_listings(spark, root, "full", smaller, *catalogs)
+    assert read() == before
+    refresh.refresh_listings(spark, root, "full", smaller, *catalogs)
+    after = read()
+    assert all(0 < after[t] < before[t] for t in before)
+
+
+def test_a_crawl_without_pages_gives_empty_tables(spark, data_root, tmp_path):
+    data = f"{data_root}/sf0.001"
+    pages, *catalogs = [read_table(spark, data, n)
+                        for n in ("listing_pages", "rubric_catalog", "city_catalog", "district_catalog")]
+    root = str(tmp_path / "listings")
+    refresh.refresh_listings(spark, root, "masterdata", pages, *catalogs)
+    counts = refresh.refresh_listings(spark, root, "full", pages.where("false"), *catalogs).collect()
+    assert len(counts) == 11 and not any(r["rows"] for r in counts)
