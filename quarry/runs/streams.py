@@ -72,10 +72,17 @@ def signup_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signups_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sign-ups per hour and platform. The stream lands each message once, so late and repeated ones count right."""
+    """Sign-ups per hour and platform, kept up to date by a stream that counts each message once."""
     out = run_folder(spark, "signups_per_hour")
-    _await(*signup.land_once(topic_stream(spark, data_dir), f"{out}/table", f"{out}/rejects", f"{out}/checkpoint"))
-    return signup.signups_per_hour(spark.read.parquet(f"{out}/table"))
+    _await(signup.keep_totals(topic_stream(spark, data_dir), signup.count_per_hour, f"{out}/totals", f"{out}/checkpoint"))
+    return signup.merge_hours(spark.read.parquet(f"{out}/totals"))
+
+
+def latest_signup_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's latest details and number of sign-ups, kept up to date by a stream that counts each message once."""
+    out = run_folder(spark, "latest_signup_per_user")
+    _await(signup.keep_totals(topic_stream(spark, data_dir), signup.latest_per_user, f"{out}/totals", f"{out}/checkpoint"))
+    return signup.merge_users(spark.read.parquet(f"{out}/totals"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
@@ -88,16 +95,18 @@ SELECT decode(value) AS payload,
 FROM signup_messages
 """
 
-SIGNUP_STREAM_TYPED_SQL = """
+USER_ID_SQL = """CASE json_type(p, '$.user_id') WHEN 'BIGINT' THEN CAST(json_extract(p, '$.user_id') AS BIGINT)
+                                      WHEN 'UBIGINT' THEN TRY_CAST(json_extract(p, '$.user_id') AS BIGINT)
+                                      WHEN 'VARCHAR' THEN TRY_CAST(json_extract_string(p, '$.user_id') AS BIGINT)
+       END"""
+
+SIGNUP_STREAM_TYPED_SQL = f"""
 WITH m AS (
   SELECT partition, "offset", decode(value) AS p FROM signup_messages
   WHERE value IS NOT NULL AND json_valid(decode(value))
 )
 SELECT partition, "offset",
-       CASE json_type(p, '$.user_id') WHEN 'BIGINT' THEN CAST(json_extract(p, '$.user_id') AS BIGINT)
-                                      WHEN 'UBIGINT' THEN TRY_CAST(json_extract(p, '$.user_id') AS BIGINT)
-                                      WHEN 'VARCHAR' THEN TRY_CAST(json_extract_string(p, '$.user_id') AS BIGINT)
-       END AS user_id,
+       {USER_ID_SQL} AS user_id,
        json_extract_string(p, '$.user_name') AS user_name,
        json_extract_string(p, '$.user_address') AS user_address,
        json_extract_string(p, '$.platform') AS platform,
@@ -134,3 +143,15 @@ WITH m AS (
 SELECT date_trunc('hour', timestamp) AS hour_start, json_extract_string(p, '$.platform') AS platform, count(*) AS signups
 FROM m WHERE json_type(p) = 'OBJECT' GROUP BY ALL
 """
+
+LATEST_SIGNUP_PER_USER_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", timestamp, decode(value) AS p
+  FROM signup_messages WHERE value IS NOT NULL AND json_valid(decode(value))
+), u AS (SELECT *, {USER_ID_SQL} AS user_id FROM m WHERE json_type(p) = 'OBJECT')
+SELECT user_id, json_extract_string(p, '$.user_name') AS user_name, json_extract_string(p, '$.user_address') AS user_address,
+       json_extract_string(p, '$.platform') AS platform, json_extract_string(p, '$.signup_at') AS signup_at,
+       timestamp AS last_message_at, count(*) OVER (PARTITION BY user_id) AS signups
+FROM u WHERE user_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY timestamp DESC, topic DESC, partition DESC, "offset" DESC) = 1
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -119,10 +119,51 @@ def process(records: DataFrame, handler: Callable[[DataFrame, int], None], check
     return writer.start()
 
 
-def signups_per_hour(landed: DataFrame) -> DataFrame:
-    """Messages per UTC hour of their timestamp and platform, from a table that holds each message once."""
-    return landed.groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"), "platform").agg(
-        F.count(F.lit(1)).alias("signups"))
+def distinct_messages(messages: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
+    """Decodable messages of a stream with their record, each (topic, partition, offset) once (see :func:`land_once`)."""
+    _use_rocksdb(messages.sparkSession)
+    return _dedup(with_decoded(messages).where(F.col("record").isNotNull()), redelivery_horizon)
+
+
+def keep_totals(messages: DataFrame, summarise: Callable[[DataFrame], DataFrame], path: str, checkpoint: str) -> StreamingQuery:
+    """Add what is new in a stream to the totals under ``path``, each message once.
+
+    ``summarise`` aggregates the distinct messages of a batch into rows that can be merged later. Each batch has a folder
+    of its own, which a repeated batch overwrites, so a restart counts nothing twice and a run reads new messages only.
+    """
+    def add(batch: DataFrame, batch_id: int) -> None:
+        landing_handler(path)(summarise(batch), batch_id)
+
+    return process(distinct_messages(messages), add, checkpoint)
+
+
+def count_per_hour(batch: DataFrame) -> DataFrame:
+    """Messages per UTC hour of their timestamp and platform."""
+    return batch.groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"), F.col("record.platform").alias("platform")
+                         ).agg(F.count(F.lit(1)).alias("signups"))
+
+
+def merge_hours(totals: DataFrame) -> DataFrame:
+    """Sign-ups per hour and platform over all batches; late messages add to the hour of their timestamp."""
+    return totals.groupBy("hour_start", "platform").agg(F.sum("signups").alias("signups"))
+
+
+def latest_per_user(batch: DataFrame) -> DataFrame:
+    """The latest message of each user, by timestamp, topic, partition and offset, and the number of messages."""
+    return (batch.where("record.user_id IS NOT NULL").select("record.user_id", F.struct(
+        "timestamp", *MESSAGE_KEY, *(f"record.{name}" for name, _ in SIGNUP_FIELDS[1:])).alias("latest"))
+        .groupBy("user_id").agg(_latest().alias("latest"), F.count(F.lit(1)).alias("signups")))
+
+
+def merge_users(totals: DataFrame) -> DataFrame:
+    """One row per user over all batches, with the details of the latest message, whatever the order of arrival."""
+    merged = totals.groupBy("user_id").agg(_latest().alias("latest"), F.sum("signups").alias("signups"))
+    return merged.select("user_id", *(f"latest.{name}" for name, _ in SIGNUP_FIELDS[1:]),
+                         F.col("latest.timestamp").alias("last_message_at"), "signups")
+
+
+def _latest() -> Column:
+    return F.max_by("latest", F.struct(*(f"latest.{name}" for name in ("timestamp", *MESSAGE_KEY))))
 
 
 def print_handler(batch: DataFrame, batch_id: int) -> None:
@@ -158,6 +199,11 @@ def landing_handler(root: str) -> Callable[[DataFrame, int], None]:
     return land
 
 
+def _use_rocksdb(spark: SparkSession) -> None:
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != STATE_STORE_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
+
+
 def _dedup(df: DataFrame, horizon: str | None) -> DataFrame:
     if horizon is None:
         return df.dropDuplicates(MESSAGE_KEY)
@@ -176,9 +222,7 @@ def land_once(messages: DataFrame, table_path: str, rejects_path: str, checkpoin
     Messages older than the watermark are then dropped as late, so the bound must cover real lateness.
     ``available_now`` processes what is there and stops; otherwise the queries keep running.
     """
-    spark = messages.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != STATE_STORE_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
+    _use_rocksdb(messages.sparkSession)
     decoded = with_decoded(messages)
     good = _dedup(decoded.where(F.col("record").isNotNull()), redelivery_horizon).select(
         "topic", "partition", "offset", "timestamp", "record.*")

@@ -45,6 +45,7 @@ CASES = {
     "signup_stream_to_table": (streams.signup_stream_to_table, streams.SIGNUP_STREAM_TO_TABLE_SQL),
     "signup_stream_rejects": (streams.signup_stream_rejects, streams.SIGNUP_STREAM_REJECTS_SQL),
     "signups_per_hour": (streams.signups_per_hour, streams.SIGNUPS_PER_HOUR_SQL),
+    "latest_signup_per_user": (streams.latest_signup_per_user, streams.LATEST_SIGNUP_PER_USER_SQL),
 }
 
 # The smallest generated folder and the folder of odd rows (nulls, repeats, repeated keys).

@@ -108,3 +108,33 @@ def test_both_handlers_see_every_batch(spark, tmp_path):
     signup.process(signup.typed_records(topic_stream(spark, src)), handler, f"{out}/ck").awaitTermination()
     assert seen == [4]
     assert spark.read.parquet(f"{out}/records").count() == 4
+
+
+def test_totals_take_new_messages_only(spark, tmp_path):
+    """Redelivered, late and undecodable messages of a second run leave the totals of the first one right."""
+    src, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    at = lambda m, hours: (*m[:5], T + dt.timedelta(hours=hours), 0)
+    named = lambda offset, name: msg(2, offset, dict(GOOD, user_name=name))
+    read = []
+
+    def run(summarise, merge, name):
+        def noted(batch):
+            read.append(batch.count())
+            return summarise(batch)
+        signup.keep_totals(topic_stream(spark, src), noted, f"{out}/{name}", f"{out}/{name}-checkpoint").awaitTermination()
+        return merge(spark.read.parquet(f"{out}/{name}"))
+
+    def both():
+        hours = {(r["hour_start"].hour, r["platform"]): r["signups"]
+                 for r in run(signup.count_per_hour, signup.merge_hours, "hours").collect()}
+        users = {r["user_id"]: (r["user_name"], r["last_message_at"].hour, r["signups"])
+                 for r in run(signup.latest_per_user, signup.merge_users, "users").collect()}
+        return hours, users
+
+    write_topic(spark, src, [[*ROWS_1, at(named(0, "new"), 2)]])
+    assert both() == ({(12, "Mobile"): 2, (12, None): 1, (14, "Mobile"): 1},
+                      {20001: ("new", 14, 3), 20002: ("Åsa Øst", 12, 1)})
+    write_topic(spark, src, [[*ROWS_1, at(named(1, "late"), 1), at(named(0, "new"), 2)]])
+    assert both() == ({(12, "Mobile"): 2, (12, None): 1, (13, "Mobile"): 1, (14, "Mobile"): 1},
+                      {20001: ("new", 14, 4), 20002: ("Åsa Øst", 12, 1)})
+    assert read == [4, 4, 1, 1]
