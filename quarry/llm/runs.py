@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +36,10 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("page_id", "doc_id")
 
 
-def derived_web_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metadata and plain-text records for every captured page."""
-    return warc.derive_records(warc.responses_of_pages(_table(spark, data_dir, "pages")))
+def derived_web_records(spark: SparkSession, data_dir: str, converted_at: datetime | None = None) -> DataFrame:
+    """Metadata and plain-text records for every captured page, dated ``converted_at`` or else now."""
+    responses = warc.responses_of_pages(_table(spark, data_dir, "pages"))
+    return warc.derive_records(responses, converted_at or datetime.now(timezone.utc))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

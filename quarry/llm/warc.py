@@ -6,7 +6,8 @@ import base64
 import hashlib
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,7 +28,12 @@ def _record_id(kind: str, source: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {source}')}>"
 
 
-def _derived(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fields(pairs: Iterable[tuple]) -> str:
+    """Header lines of the fields that have a value."""
+    return "".join(f"{k}: {v}\r\n" for k, v in pairs if v not in (None, ""))
+
+
+def _derived(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[pa.RecordBatch]:
     names = [part.split()[0] for part in SCHEMA.split(", ")]
     for batch in batches:
         rows = []
@@ -36,42 +42,42 @@ def _derived(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             uri, digest = r["target_uri"] or "", _sha1(payload)
             headers = {k: v for k, v in (r["headers"] or []) if k is not None}
             text = html_to_text(r["body"])
-            facts = "".join(f"{k}: {v}\r\n" for k, v in (
+            facts = _fields((
                 ("payloadDigest", digest), ("payloadLength", len(payload)), ("textDigest", _sha1(text.encode())),
-                ("sourceHeaders", json.dumps(headers, sort_keys=True, ensure_ascii=False))))
+                ("sourceDate", r["date"]), ("sourceHeaders", json.dumps(headers, sort_keys=True, ensure_ascii=False))))
             for kind, media, block in (("metadata", "application/warc-fields", facts), ("conversion", "text/plain", text)):
                 record_id, own = _record_id(kind, r["record_id"]), _sha1(block.encode())
                 head = [("WARC-Type", kind), ("WARC-Record-ID", record_id), ("WARC-Refers-To", r["record_id"]),
-                        ("WARC-Target-URI", uri), ("WARC-Date", r["date"]), ("WARC-Block-Digest", own),
+                        ("WARC-Target-URI", uri), ("WARC-Date", date), ("WARC-Block-Digest", own),
                         ("Content-Type", media), ("Content-Length", len(block.encode()))]
-                lines = "".join(f"{k}: {v}\r\n" for k, v in head if v not in (None, ""))
                 rows.append((r["doc_id"], kind, record_id, r["record_id"], uri, digest, own, block,
-                             f"WARC/1.1\r\n{lines}\r\n{block}"))
+                             f"WARC/1.1\r\n{_fields(head)}\r\n{block}"))
         columns = list(zip(*rows)) or [()] * len(names)
         yield pa.record_batch([pa.array(c, pa.int64() if n == "doc_id" else pa.string())
                                for n, c in zip(names, columns)], names)
 
 
-def derive_records(responses: DataFrame) -> DataFrame:
-    """A metadata and a conversion record for every response.
+def derive_records(responses: DataFrame, converted_at: datetime) -> DataFrame:
+    """A metadata and a conversion record for every response, dated ``converted_at`` (a time with its zone).
 
     ``responses`` needs ``doc_id``, ``record_id`` (the response's WARC-Record-ID), ``target_uri``, ``date``
     (WARC-Date text, or null), ``headers`` (map of HTTP headers, or null) and ``body`` (HTML, or null for none); other
     columns are ignored. Both records refer to the response. The metadata block has the digests and the source's
-    headers, the conversion block the plain text. Ids depend on the response's id alone, so reruns agree. ``record`` is
-    the whole record without the blank lines that end it.
+    headers and date, the conversion block the plain text. Ids depend on the response's id alone, so reruns agree.
+    ``record`` is the whole record without the blank lines that end it.
     """
+    date = converted_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     return responses.select("doc_id", "record_id", "target_uri", "date", F.col("headers").cast("map<string,string>")
-                            .alias("headers"), "body").mapInArrow(_derived, SCHEMA)
+                            .alias("headers"), "body").mapInArrow(lambda batches: _derived(batches, date), SCHEMA)
 
 
 def responses_of_pages(pages: DataFrame) -> DataFrame:
-    """Pages (``page_id, url, html``) as response records, with ids made from page id and address."""
+    """Pages (``page_id, url, html``) as response records, with ids made from page id and address. Their headers are unknown."""
     key = F.md5(F.concat_ws(" ", F.col("page_id").cast("string"), "url"))
     dashed = F.regexp_replace(key, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
     return pages.select(F.col("page_id").alias("doc_id"), F.concat(F.lit("<urn:uuid:"), dashed, F.lit(">"))
                         .alias("record_id"), F.col("url").alias("target_uri"), F.lit(None).cast("string").alias("date"),
-                        F.create_map(F.lit("Content-Type"), F.lit("text/html; charset=utf-8")).alias("headers"),
+                        F.lit(None).cast("map<string,string>").alias("headers"),
                         F.col("html").alias("body"))
 
 

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -307,7 +308,7 @@ def test_derived_records(spark, tmp_path):
                                   "page_id long, url string, html string")
     responses = warc.responses_of_pages(pages)
     ids = {r["doc_id"]: r["record_id"] for r in responses.collect()}
-    records = warc.derive_records(responses)
+    records = warc.derive_records(responses, datetime(2024, 5, 1, 14, tzinfo=timezone(timedelta(hours=2))))
     rows = records.collect()
     assert [(r["doc_id"], r["record_type"], r["refers_to"]) for r in rows] == [
         (i, kind, ids[i]) for i in (1, 2) for kind in ("metadata", "conversion")]
@@ -315,6 +316,11 @@ def test_derived_records(spark, tmp_path):
     for r in rows:
         head, _, block = r["record"].partition("\r\n\r\n")
         assert block == r["block"] and f"Content-Length: {len(block.encode())}" in head
+        assert "WARC-Date: 2024-05-01T12:00:00Z" in head
+    dated = responses.withColumns({"date": F.lit("2020-01-01T00:00:00Z"), "headers": F.create_map(F.lit("Server"), F.lit("x"))})
+    facts = warc.derive_records(dated, datetime.now(timezone.utc)).first()["block"]
+    assert "sourceDate: 2020-01-01T00:00:00Z" in facts and 'sourceHeaders: {"Server": "x"}' in facts
+    assert warc.derive_records(responses.where("false"), datetime.now(timezone.utc)).count() == 0
     warc.write_records(records, str(tmp_path / "out"))
     assert sum(b.count("WARC/1.1") for b in map(lambda r: r[0], spark.read.text(
         str(tmp_path / "out"), wholetext=True).collect())) == 4
