@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.plans import listings as L
+from quarry.sources.sinks import spread_by_day, with_day
 
 MODES = ("masterdata", "full", "incremental")
 STAGED = ("advertisement", "user", "image", "image_link")
@@ -115,9 +116,9 @@ def rebuild_core_and_mart(layers: Layers) -> None:
     mart = L.analytic_advertisement(
         *(layers.read(t) for t in ("core/advertisement", "masterdata/cities", "masterdata/rubrics", "core/user",
                                    "masterdata/districts")))
-    by_day = mart.withColumn("created_day", F.to_date("created_time")).hint("rebalance", "created_day")
-    layers.write(by_day.sortWithinPartitions("created_day", "city_name", "rubric_name"), "analytic/advertisement",
-                 "created_day")
+    names = ["city_name", "rubric_name"]
+    by_day = spread_by_day(with_day(mart, "created_time", "created_day"), "created_day", names, "created_time")
+    layers.write(by_day.sortWithinPartitions("created_day", *names), "analytic/advertisement", "created_day")
 
 
 def refresh_listings(spark: SparkSession, root: str, mode: str, pages: DataFrame, catalog: DataFrame,

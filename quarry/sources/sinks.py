@@ -107,11 +107,19 @@ def sink_day_partitioned(
 ) -> DataFrame:
     """Materialise a table with one partition per day of ``ts``; rows sorted by ``cluster_by`` in each file.
 
-    Rows are shuffled by day first (``rebalance`` hint), so each day's rows land in a few large files and
-    a hot day is split by adaptive execution rather than written by one task.
+    Without ``cluster_by``, rows are shuffled by day (``rebalance`` hint), so each day's rows land in a few large files
+    and a hot day is split by adaptive execution rather than written by one task. With it they are dealt by range of day
+    and cluster key, so that the files of a day have key ranges of their own and a filter on the key skips most of them.
     """
-    staged = with_day(df, ts, day_col).hint("rebalance", day_col)
-    return materialize_table(staged, name, path, partition_by=[day_col], sort_by=cluster_by)
+    return materialize_table(spread_by_day(with_day(df, ts, day_col), day_col, cluster_by, ts), name, path,
+                             partition_by=[day_col], sort_by=cluster_by)
+
+
+def spread_by_day(df: DataFrame, day_col: str, cluster_by: Sequence[str] = (), ts: str | None = None) -> DataFrame:
+    """Shuffle rows for a write by day and cluster key; ``ts`` splits a key that holds most of a day."""
+    if cluster_by:
+        return df.repartitionByRange(day_col, *cluster_by, *filter(None, [ts]))
+    return df.hint("rebalance", day_col)
 
 
 def scan_day_range(spark: SparkSession, name: str, day_col: str, lo: str, hi: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from quarry.operators import relational as R
@@ -87,3 +88,24 @@ def test_views_unions_and_semi_joins(spark):
     assert R.union_by_name([df.select("id"), df.select("name")]).count() == 4
     catalog = spark.createDataFrame([(1,), (1,)], "id bigint")
     assert [r["id"] for r in R.semi_join_catalog(df, catalog, "id").collect()] == [1]
+
+
+def test_files_of_a_day_have_separate_key_ranges(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr(
+        "timestamp_seconds(1577836800 + id % 86400 + if(id % 10 = 0, 86400, 0)) AS at",
+        "if(id % 3 = 0, 'B00007', format_string('B%05d', id * 7919 % 500)) AS base")  # one base has a third of all rows
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        K.sink_day_partitioned(rows, "clustered_days", str(tmp_path / "days"), "at", "day", cluster_by=["base"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    ranges = []
+    for file in (tmp_path / "days" / "day=2020-01-01").glob("*.parquet"):
+        groups = pq.ParquetFile(file).metadata
+        found = [groups.row_group(g).column(1).statistics for g in range(groups.num_row_groups)]
+        ranges.append((min(f.min for f in found), max(f.max for f in found)))
+    ranges.sort()
+    assert len(ranges) > 4
+    assert all(high <= low for (_, high), (low, _) in zip(ranges, ranges[1:]))
+    assert spark.table("clustered_days").count() == 20_000
