@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.plans import listings as L
-from quarry.sources.sinks import spread_by_day, with_day
 
 MODES = ("masterdata", "full", "incremental")
 STAGED = ("advertisement", "user", "image", "image_link")
@@ -115,10 +114,8 @@ def rebuild_core_and_mart(layers: Layers) -> None:
     layers.write(L.core_image_links(_staged(layers, "image_link")), "core/image_link")
     mart = L.analytic_advertisement(
         *(layers.read(t) for t in ("core/advertisement", "masterdata/cities", "masterdata/rubrics", "core/user",
-                                   "masterdata/districts")))
-    names = ["city_name", "rubric_name"]
-    by_day = spread_by_day(with_day(mart, "created_time", "created_day"), "created_day", names, "created_time")
-    layers.write(by_day.sortWithinPartitions("created_day", *names), "analytic/advertisement", "created_day")
+                                   "masterdata/districts")), arrange=L.by_creation_day)
+    layers.write(mart, "analytic/advertisement", "created_day")
 
 
 def refresh_listings(spark: SparkSession, root: str, mode: str, pages: DataFrame, catalog: DataFrame,

@@ -122,6 +122,11 @@ def spread_by_day(df: DataFrame, day_col: str, cluster_by: Sequence[str] = (), t
     return df.hint("rebalance", day_col)
 
 
+def arrange_by_day(df: DataFrame, ts: str, day_col: str, cluster_by: Sequence[str]) -> DataFrame:
+    """Add the day of ``ts`` and put rows in the places and order of a table by day that is clustered by ``cluster_by``."""
+    return spread_by_day(with_day(df, ts, day_col), day_col, cluster_by, ts).sortWithinPartitions(day_col, *cluster_by)
+
+
 def scan_day_range(spark: SparkSession, name: str, day_col: str, lo: str, hi: str) -> DataFrame:
     """Rows of a day-partitioned table in an inclusive day range; only those partitions are listed and read."""
     return spark.table(name).where(F.col(day_col).between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))

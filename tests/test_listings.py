@@ -7,6 +7,7 @@ import datetime as dt
 import json
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -196,6 +197,39 @@ def test_mart_drops_unmatched_and_classifies(spark, catalog):
     assert L.MART_COLUMNS == list(mart[0].asDict().keys())
 
 
+@pytest.mark.parametrize("small", [True, False])
+def test_arranged_mart_repeats_ads_per_user_version_after_the_shuffle(spark, tmp_path, monkeypatch, small):
+    """Users 1, 2 and 3 have 1, 3 and 41 versions, two of the last equal; user 4 is unknown."""
+    versions = {1: ["a"], 2: ["b", "c", None], 3: [f"v{i}" for i in range(40)] + ["v0"]}
+    day = dt.datetime(2023, 5, 2)
+    users = spark.createDataFrame([(u, name, day) for u, names in versions.items() for name in names] + [(None, "n", day)] * 9,
+                                  "user_id long, name string, registration_date timestamp")
+    ads = spark.range(200).selectExpr(
+        "id AS advertisement_id", "timestamp_seconds(1683000000 + id % 3 * 86400) AS created_dt", "current_timestamp() AS raise_dt",
+        "'t' AS title", "'d' AS description", "1D AS price", "1L AS hit_count", "id % 7 AS city_id", "10L AS district_id",
+        "id % 2 AS rubric_id", "nullif(id % 5, 0) AS user_id")
+    tables = (spark.range(7).selectExpr("id AS city_id", "concat('C', id) AS name"),
+              spark.range(2).selectExpr("id AS rubric_id", "concat('R', id) AS name", "'u' AS url"), users,
+              spark.range(10, 11).selectExpr("id AS district_id", "'D' AS name"))
+    if not small:
+        monkeypatch.setattr(L, "DEFAULT_BROADCAST_BYTES", 1000)
+    shuffled = []
+
+    def arrange(rows):
+        shuffled.append(rows.count())
+        return L.by_creation_day(rows)
+
+    mart = L.analytic_advertisement(ads, *tables, arrange=arrange)
+    mart.write.partitionBy("created_day").parquet(str(tmp_path / "mart"))
+    got = spark.read.parquet(str(tmp_path / "mart")).select("advertisement_id", "user_name", "user_registration_date").collect()
+    expected = [(i, name, day) for i in range(200) for name in versions.get(i % 5, [])]
+    assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
+    assert shuffled == [40 + 3 * 40 + 40 if small else len(expected)]
+    for file in (tmp_path / "mart").glob("*/*.parquet"):
+        rows = pq.read_table(file, columns=["city_name", "rubric_name"], partitioning=None).to_pylist()
+        assert rows == sorted(rows, key=lambda r: (r["city_name"], r["rubric_name"]))
+
+
 def test_price_changes_compare_last_records(spark, catalog):
     rows = [
         (1, "full", 2191, 1, T0, 200, page_body(ad(1, price=5.0), ad(2, price=0), ad(3, price="7.0"), ad(4))),
