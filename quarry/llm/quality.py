op8_quality_rules, pipeline: count neighbouring n-gram buckets in one row

Symptom: op8_quality_rules shuffled 429 MB on 0.51 GB of input and 121 MB on 0.10 GB, nearly all of it to count n-grams.
Evidence: each of the 32 scan tasks sent a row for nearly every one of the 2^20 buckets, 31.7 million rows and 382 MB.
Fix: group by eight neighbouring buckets and count each in its own column, and put the ratios together from these rows. Scores stay the same.
Effect: at 0.6 GB of input CPU 662 -> 700 s, shuffle 0.21 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.83 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 4580 -> 4567 s, shuffle 0.85 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 18.27 -> 18.27 GB, longest task 42 -> 50 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 0.6 GB of input CPU 301 -> 318 s, shuffle 0.16 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 104 -> 42 MB.

@@ -15,6 +15,7 @@ from quarry.llm.expressions import SPACES, bound, words
 from quarry.llm.tables import broadcast_up_to, stored
 
 BUCKETS = 1 << 20  # of n-grams; their ratios are broadcast, 8 MB
+NEIGHBOURS = 8  # buckets that are counted in one row
 BLOCK = 1 << 12  # neighbouring buckets whose ratios are one row when broadcast
 TRUSTED_BROADCAST = 2_000_000  # ids, 16 MB
 REPEAT = 3  # words in a repeated run
@@ -85,13 +86,25 @@ def _ngrams(docs: DataFrame, order: int, *keep: str) -> DataFrame:
     return gram.select(*keep, F.explode_outer(F.array(*hashes)).alias("bucket")).where("bucket IS NOT NULL")
 
 
+def _bucket_counts(grams: DataFrame) -> DataFrame:
+    """``first, counts``: n-grams ``n``, and trusted ones ``t``, in each of the ``NEIGHBOURS`` buckets from ``first`` on.
+
+    Every task of a large corpus meets nearly all buckets, so that the shuffle has a row of each task for each key. With
+    neighbours in one row, there are fewer keys to send, sort and keep in memory.
+    """
+    place = F.col("bucket") % NEIGHBOURS
+    return grams.groupBy((F.col("bucket") - place).alias("first")).agg(F.array(*(
+        F.struct(F.count_if(place == i).alias("n"), F.count(F.when(place == i, F.col("trusted"))).alias("t"))
+        for i in range(NEIGHBOURS))).alias("counts"))
+
+
 def _with_ratio(grams: DataFrame, ratios: DataFrame) -> DataFrame:
-    """``doc_id, r`` for each n-gram."""
-    block = F.floor(F.col("bucket") / BLOCK)
-    every = ratios.sparkSession.range(BUCKETS).toDF("bucket").join(ratios, "bucket", "left")
-    blocks = every.groupBy(block.alias("block")).agg(F.transform(
-        F.array_sort(F.collect_list(F.struct("bucket", "r"))), lambda x: x["r"]).alias("ratios"))
-    return grams.join(F.broadcast(blocks), block == F.col("block")).select(
+    """``doc_id, r`` for each n-gram; ``ratios`` has those of the buckets from ``first`` on."""
+    none = F.array_repeat(F.lit(None).cast("double"), NEIGHBOURS)
+    every = ratios.sparkSession.range(0, BUCKETS, NEIGHBOURS).toDF("first").join(ratios, "first", "left")
+    blocks = every.groupBy(F.floor(F.col("first") / BLOCK).alias("block")).agg(F.flatten(F.transform(
+        F.array_sort(F.collect_list(F.struct("first", F.coalesce("r", none).alias("r")))), lambda x: x["r"])).alias("ratios"))
+    return grams.join(F.broadcast(blocks), F.floor(F.col("bucket") / BLOCK) == F.col("block")).select(
         "doc_id", F.get("ratios", (F.col("bucket") % BLOCK).cast("int")).alias("r"))
 
 
@@ -103,12 +116,12 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, order: int = 2, prior
     """
     marked = docs.join(broadcast_up_to(trusted.select("doc_id", F.lit(1).alias("trusted")).distinct(),
                                        TRUSTED_BROADCAST), "doc_id", "left")
-    counts = stored(_ngrams(marked, order, "trusted").groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("n"), F.count("trusted").alias("t")), "ngram-counts")
-    total = counts.agg(F.sum("n").alias("n"), F.sum("t").alias("t")).first()
+    counts = stored(_bucket_counts(_ngrams(marked, order, "trusted")), "ngram-counts")
+    total = counts.select(F.inline("counts")).agg(F.sum("n").alias("n"), F.sum("t").alias("t")).first()
     n, t = total["n"] or 1, total["t"] or 0
     mass = prior * t + 1
-    ratios = counts.select("bucket", F.log((F.col("t") * (n / (t + mass))) / F.col("n") + mass / (t + mass)).alias("r"))
+    ratios = counts.select("first", F.transform("counts", lambda c: F.when(
+        c["n"] > 0, F.log((c["t"] * (n / (t + mass))) / c["n"] + mass / (t + mass)))).alias("r"))
     return (_with_ratio(_ngrams(docs, order, "doc_id"), ratios)
             .groupBy("doc_id").agg(F.avg("r").alias("score")))
 

@@ -250,6 +250,29 @@ def test_quality_scores_equal_counted_ratios(docs, corpus):
         {i: sum(ratio[g] for g in grams[i]) / len(grams[i]) for i in got}, abs=0.02)
 
 
+def test_quality_counts_neighbouring_buckets_in_one_row(spark):
+    grams = [(b, 1 if b % 3 == 0 else None) for b in [*range(64), 3, 3, 5, 1000, quality.BUCKETS - 1]]
+    table = spark.createDataFrame(grams, "bucket long, trusted int").repartition(3)
+    rows = quality._bucket_counts(table).collect()
+    assert sorted(r["first"] for r in rows) == [*range(0, 64, 8), 1000, quality.BUCKETS - 8]
+    n, t = Counter(b for b, _ in grams), Counter(b for b, trusted in grams if trusted)
+    assert all(tuple(c) == (n[r["first"] + i], t[r["first"] + i]) for r in rows for i, c in enumerate(r["counts"]))
+
+
+def test_quality_scores_of_odd_rows(spark):
+    # Made up for the test: repeated ids, ids that are null, texts without words, repeated and unknown trusted ids.
+    rows = [(1, "a b a"), (1, "c"), (2, "a b"), (None, "b c"), (None, "d"), (3, None), (4, " \n"), (5, "d d")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    trusted = spark.createDataFrame([(1,), (1,), (None,), (9,)], "doc_id long")
+    grams = [(i, g) for i, text in rows for w in [words(text)] for g in [*zip(w), *zip(w, w[1:])]]
+    n, t = Counter(g for _, g in grams), Counter(g for i, g in grams if i == 1)
+    mass = 0.05 * t.total() + 1
+    expected = {i: [math.log((t[g] * n.total() / n[g] + mass) / (t.total() + mass)) for k, g in grams if k == i] for i, _ in grams}
+    got = quality.likelihood_ratios(table, trusted).collect()
+    assert len(got) == len(expected)
+    assert {r["doc_id"]: r["score"] for r in got} == pytest.approx({i: sum(x) / len(x) for i, x in expected.items()})
+
+
 def test_quality_threshold_is_what_trusted_documents_reach(spark):
     scores = spark.createDataFrame([(x / 100,) for x in range(1000)] + [(None,)], "score double")
     assert quality._reached_by(scores, 0.999) == 0.01
